@@ -69,12 +69,22 @@ def fold_name(name: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", name).lower().split())
 
 
-@F.pandas_udf(T.StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(fold_name)
+def _make_name_key_udf():
+    # Built as a closure so that it is shipped to Python workers by value and
+    # runs even where this package is not installed on the executors.
+    def fold(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: None if s is None else " ".join(ud.normalize("NFC", s).lower().split()))
+
+    return F.pandas_udf(fold, T.StringType())
 
 
 def name_key(name: Column | str) -> Column:
-    """Spelling-insensitive key of an author name (see :func:`fold_name`)."""
+    """Spelling-insensitive key of an author name (see :func:`fold_name`).
+
+    Spark SQL has no Unicode normalisation built in, so this is an
+    Arrow-batched pandas UDF; apply it to distinct names.
+    """
     col = F.col(name) if isinstance(name, str) else name
-    return _name_key_udf(col)
+    return _make_name_key_udf()(col)

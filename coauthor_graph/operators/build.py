@@ -231,3 +231,65 @@ def vertices(authors: DataFrame, collabs: DataFrame) -> DataFrame:
     """Every id of the graph: dictionary ids and every edge end, once each."""
     ends = collabs.select(F.explode(F.array("src", "dest")).alias("id"))
     return authors.select("id").unionByName(ends).distinct()
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+# Paper id from the entry URL: the text after the last '/abs/', or all of it.
+PAPER_ID_SQL_EXPR = (
+    "case when entry_id is null then null when strpos(entry_id, '/abs/') = 0 then entry_id "
+    "else split_part(entry_id, '/abs/', -1) end"
+)
+
+# Byline elements with 0-based positions.
+ELEMENTS_SQL_CTE = (
+    "elements as (select seq, " + PAPER_ID_SQL_EXPR + " as paper_id, "
+    "(generate_subscripts(authors, 1) - 1)::int as pos, unnest(authors) as name from papers)"
+)
+
+PAPER_IDS_SQL = "select seq, entry_id, " + PAPER_ID_SQL_EXPR + " as paper_id from papers"
+
+AUTHORSHIPS_SQL = "with " + ELEMENTS_SQL_CTE + " select seq, paper_id, pos, name from elements"
+
+# Dense first-seen dictionary of all papers.
+DICTIONARY_SQL_CTE = (
+    ELEMENTS_SQL_CTE + ", firsts as (select name, min((seq, pos)) as k from elements group by name), "
+    "dictionary as (select (row_number() over (order by k) - 1)::bigint as id, name from firsts)"
+)
+
+AUTHOR_DICTIONARY_SQL = "with " + DICTIONARY_SQL_CTE + " select id, name from dictionary"
+
+ENCODE_AUTHORS_SQL = (
+    "with " + ELEMENTS_SQL_CTE + " select e.seq, e.pos, e.name, a.id from elements e "
+    "join saved_authors a on a.name = e.name"
+)
+
+COLLAB_EDGES_SQL = (
+    "with " + DICTIONARY_SQL_CTE + ", encoded as (select e.seq, e.pos, e.paper_id, d.id from elements e "
+    "join dictionary d using (name)) "
+    "select a.seq, a.pos as src_pos, b.pos as dest_pos, a.id as src, b.id as dest, a.paper_id, p.title "
+    "from encoded a join encoded b on a.seq = b.seq and a.pos < b.pos join papers p on p.seq = a.seq"
+)
+
+# Saved dictionary extended by unseen names, numbered after the largest id.
+EXTENDED_SQL_CTE = (
+    ELEMENTS_SQL_CTE + ", unseen as (select name, min((seq, pos)) as k from elements e "
+    "where not exists (select 1 from saved_authors s where s.name = e.name) group by name), "
+    "extended as (select id, name from saved_authors union all "
+    "select (select max(id) from saved_authors) + row_number() over (order by k), name from unseen)"
+)
+
+EXTEND_AUTHORS_SQL = "with " + EXTENDED_SQL_CTE + " select id, name from extended"
+
+APPEND_COLLABS_SQL = (
+    "with " + EXTENDED_SQL_CTE + ", encoded as (select e.seq, e.pos, e.paper_id, x.id from elements e "
+    "join extended x using (name)) "
+    "select src, dest, paper_id, title from saved_collabs union all "
+    "select a.id, b.id, a.paper_id, p.title from encoded a join encoded b on a.seq = b.seq and a.pos < b.pos "
+    "join papers p on p.seq = a.seq"
+)
+
+ADJACENCY_SQL = (
+    "select src as u, dest as v from saved_collabs where src <> dest union "
+    "select dest as u, src as v from saved_collabs where src <> dest"
+)

@@ -88,3 +88,41 @@ def named_collabs(collabs: DataFrame, authors: DataFrame) -> DataFrame:
         .join(a2, "dest", "left")
         .select("src", "author_1", "dest", "author_2", "title", "paper_id")
     )
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+# The id on most edge rows (a self-loop counts once; ties: smallest id).
+HUB_ID_SQL = (
+    "(select id from (select src as id from saved_collabs union all "
+    "select dest from saved_collabs where src <> dest) group by id order by count(*) desc, id limit 1)"
+)
+# The pair of different ids on most edge rows (ties: smallest pair).
+HEAVIEST_PAIR_SQL_CTE = (
+    "pair as (select least(src, dest) as a, greatest(src, dest) as b from saved_collabs where src <> dest "
+    "group by 1, 2 order by count(*) desc, 1, 2 limit 1)"
+)
+
+AUTHOR_BY_NAME_SQL = (
+    "select id, name from saved_authors where name = (select name from saved_authors order by id limit 1)"
+)
+AUTHOR_BY_ID_SQL = "select id, name from saved_authors where id = (select min(id) from saved_authors)"
+AUTHORS_BELOW_ID_SQL = "select id, name from saved_authors where id < 10"
+BLANK_AUTHORS_SQL = "select id, name from saved_authors where name = ''"
+OUT_NEIGHBORS_SQL = "select dest, paper_id, title from saved_collabs where src = " + HUB_ID_SQL
+IN_NEIGHBORS_SQL = "select src, paper_id, title from saved_collabs where dest = " + HUB_ID_SQL
+INCIDENT_COLLABS_SQL = (
+    "select src, dest, paper_id, title from saved_collabs where src = " + HUB_ID_SQL + " or dest = " + HUB_ID_SQL
+)
+JOINT_PAPERS_SQL = (
+    "with " + HEAVIEST_PAIR_SQL_CTE + " select c.src, c.dest, c.paper_id, c.title from saved_collabs c, pair "
+    "where (c.src = pair.a and c.dest = pair.b) or (c.src = pair.b and c.dest = pair.a)"
+)
+COAUTHORS_SQL = (
+    "select distinct case when src = h.id then dest else src end as coauthor from saved_collabs, "
+    "(select " + HUB_ID_SQL + " as id) h where (src = h.id or dest = h.id) and src <> dest"
+)
+NAMED_COLLABS_SQL = (
+    "select c.src, a1.name as author_1, c.dest, a2.name as author_2, c.title, c.paper_id from saved_collabs c "
+    "left join saved_authors a1 on a1.id = c.src left join saved_authors a2 on a2.id = c.dest"
+)

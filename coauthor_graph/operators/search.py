@@ -115,3 +115,95 @@ def paper_listing(papers: DataFrame) -> DataFrame:
     """Title, byline joined by ', ', publication time and entry id of every paper."""
     byline = F.coalesce(F.array_join(F.col("authors"), ", "), F.lit(""))
     return papers.select("seq", "title", byline.alias("authors"), "published", "entry_id")
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+
+def norm_sql(expr: str) -> str:
+    """The search normal form of a SQL text expression."""
+    return f"(' ' || regexp_replace(lower({expr}), '[^\\p{{L}}\\p{{N}}]+', ' ', 'g') || ' ')"
+
+
+def term_sql(term: str) -> str:
+    """The trimmed and padded normal form of a literal term."""
+    quoted = "'" + term.replace("'", "''") + "'"
+    return f"(' ' || trim({norm_sql(quoted)}) || ' ')"
+
+
+def has_sql(expr: str, term: str) -> str:
+    return f"coalesce(strpos({norm_sql(expr)}, {term_sql(term)}) > 0, false)"
+
+
+def name_has_sql(term: str) -> str:
+    return f"coalesce(list_bool_or(list_transform(authors, lambda n: {has_sql('n', term)})), false)"
+
+
+def category_sql(category: str) -> str:
+    return f"coalesce(list_contains(categories, '{category}'), false)"
+
+
+SIX_CATEGORIES_SQL_PRED = (
+    "coalesce(list_has_any(categories, [" + ", ".join(f"'{c}'" for c in SIX_CATEGORIES) + "]), false)"
+)
+
+# The most prolific exact name (papers whose byline holds it; ties by name).
+TOP_NAME_SQL = (
+    "(select name from (select unnest(list_distinct(authors)) as name from papers) where name <> '' "
+    "group by name order by count(*) desc, name limit 1)"
+)
+SECOND_NAME_SQL = (
+    "(select name from (select unnest(list_distinct(authors)) as name from papers) where name <> '' "
+    "group by name order by count(*) desc, name limit 1 offset 1)"
+)
+
+SEARCH_SIX_CATEGORIES_SQL = "select seq, entry_id, primary_category from papers where " + SIX_CATEGORIES_SQL_PRED
+HARVEST_LIMIT_SQL = "select seq, entry_id, title, authors, categories from papers where " + SIX_CATEGORIES_SQL_PRED
+SEARCH_COUNT_SQL = (
+    "select count(*) as hits from papers where " + has_sql("title", "graph") + " and " + category_sql("stat.TH")
+)
+SEARCH_PAGE_SQL = (
+    "select rank, seq, entry_id, title from (select (row_number() over (order by seq) - 1) as rank, seq, "
+    "entry_id, title from papers where " + has_sql("title", "graph") + ") where rank >= 0 and rank < 10"
+)
+SEARCH_LISTING_SQL = (
+    "with hits as (select (row_number() over (order by seq) - 1) as rank, title, authors, published, entry_id "
+    "from papers where " + has_sql("title", "graph") + " and " + category_sql("stat.TH") + ") "
+    "select (select count(*) from hits) as total_hits, rank, title, authors, published, entry_id "
+    "from hits where rank >= 0 and rank < 2"
+)
+PAPER_LISTING_SQL = (
+    "select seq, title, coalesce(array_to_string(authors, ', '), '') as authors, published, entry_id from papers"
+)
+SEARCH_TITLE_WORD_SQL = "select seq, entry_id, title from papers where " + has_sql("title", "graph")
+SEARCH_TITLE_PHRASE_SQL = "select seq, entry_id, title from papers where " + has_sql("title", "graph cuts")
+SEARCH_ALL_FIELDS_SQL = (
+    "select seq, entry_id, title from papers where " + has_sql("title", "lstm") + " or " + has_sql("summary", "lstm")
+)
+SEARCH_CATEGORY_SQL = "select seq, entry_id, categories from papers where " + category_sql("stat.TH")
+SEARCH_AND_SQL = (
+    "select seq, entry_id, title, categories from papers where " + has_sql("title", "graph")
+    + " and " + category_sql("stat.TH")
+)
+SEARCH_ANDNOT_SQL = (
+    "select seq, entry_id, title, categories from papers where " + has_sql("title", "graph")
+    + " and not " + category_sql("stat.TH")
+)
+
+
+def _name_term_sql(term_expr: str) -> str:
+    """Author match for a term given as a SQL expression (a scalar subquery)."""
+    padded = f"(' ' || trim({norm_sql(term_expr)}) || ' ')"
+    return (f"seq in (select seq from (select seq, unnest(authors) as n from papers) "
+            f"where strpos({norm_sql('n')}, {padded}) > 0)")
+
+
+SEARCH_AUTHOR_SQL = (
+    "select seq, entry_id, authors from papers where "
+    + _name_term_sql("regexp_extract(trim(" + TOP_NAME_SQL + "), '(\\S+)$', 1)")
+)
+SEARCH_AUTHOR_PHRASE_SQL = "select seq, entry_id, authors from papers where " + _name_term_sql(TOP_NAME_SQL)
+SEARCH_OR_SQL = (
+    "select seq, entry_id, authors from papers where " + _name_term_sql(TOP_NAME_SQL)
+    + " or " + _name_term_sql(SECOND_NAME_SQL)
+)

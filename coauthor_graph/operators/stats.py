@@ -158,3 +158,52 @@ def author_dictionary_normalized(papers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("variants"),
     ).select("name_key", "f.first_seq", "f.first_pos", F.col("f.name").alias("name"), "variants")
     return number_rows(per_key, ["first_seq", "first_pos"], "id").select("id", "name_key", "name", "variants")
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+GRAPH_COUNTS_SQL = (
+    "select (select count(*) from saved_authors) as authors, (select count(*) from saved_collabs) as edges"
+)
+
+# Edge rows seen from both ends (a self-loop once).
+INCIDENCE_SQL_CTE = (
+    "inc as (select src as id, dest as other, paper_id from saved_collabs union all "
+    "select dest, src, paper_id from saved_collabs where src <> dest)"
+)
+
+AUTHOR_DEGREES_SQL = (
+    "with " + INCIDENCE_SQL_CTE + ", s as (select id, count(*) as edge_rows, count(distinct paper_id) as papers, "
+    "count(distinct case when other <> id then other end) as coauthors from inc group by id) "
+    "select coalesce(a.id, s.id) as id, a.name, coalesce(s.coauthors, 0) as coauthors, "
+    "coalesce(s.papers, 0) as papers, coalesce(s.edge_rows, 0) as edge_rows "
+    "from saved_authors a full join s on a.id = s.id"
+)
+
+PAIR_PAPER_COUNTS_SQL = (
+    "select least(src, dest) as u, greatest(src, dest) as v, count(*) as edge_rows, "
+    "count(distinct paper_id) as papers from saved_collabs where src <> dest group by 1, 2"
+)
+
+TOP_AUTHORS_SQL = (
+    "select (row_number() over (order by papers desc, name))::int as rank, name, papers from ("
+    "select name, count(*) as papers from (select unnest(list_distinct(authors)) as name from papers) "
+    "where name <> '' group by name order by papers desc, name limit 20)"
+)
+
+# Spelling-insensitive key: NFC, lower case, white-space runs to one space, trimmed.
+NAME_KEY_SQL_EXPR = "trim(regexp_replace(lower(nfc_normalize(name)), '\\s+', ' ', 'g'))"
+
+NAME_VARIANTS_SQL = (
+    "with e as (select unnest(authors) as name from papers), k as (select " + NAME_KEY_SQL_EXPR
+    + " as name_key, name from e) select name_key, list_sort(list(distinct name)) as variants, "
+    "count(*) as occurrences from k where name_key <> '' group by name_key having count(distinct name) >= 2"
+)
+
+AUTHOR_DICTIONARY_NORMALIZED_SQL = (
+    "with e as (select seq, (generate_subscripts(authors, 1) - 1) as pos, unnest(authors) as name from papers), "
+    "k as (select seq, pos, name, " + NAME_KEY_SQL_EXPR + " as name_key from e), "
+    "g as (select name_key, min((seq, pos)) as first, arg_min(name, (seq, pos)) as name, "
+    "count(distinct name)::int as variants from k where name_key <> '' group by name_key) "
+    "select (row_number() over (order by first) - 1)::bigint as id, name_key, name, variants from g"
+)

@@ -95,3 +95,34 @@ def papers_validate(papers: DataFrame) -> DataFrame:
         "large_bylines": values["large_bylines"],
     }
     return _one_row(spark, ordered)
+
+
+# --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
+
+GRAPH_VALIDATE_SQL = (
+    "select (select count(*) from saved_authors) as authors, "
+    "(select count(*) from saved_collabs) as edges, "
+    "(select count(*) from saved_collabs where src = dest) as self_loops, "
+    "(select count(*) from saved_collabs) - (select count(*) from (select distinct src, dest, paper_id, title "
+    "from saved_collabs)) as repeated_rows, "
+    "(select count(*) from saved_collabs c where c.src not in (select id from saved_authors) "
+    "or c.dest not in (select id from saved_authors)) as dangling_rows, "
+    "(select count(*) from saved_authors where name = '') as blank_names, "
+    "(select count(*) from (select name from saved_authors group by name having count(distinct id) > 1)) "
+    "as duplicate_names, "
+    "(select count(*) from (select distinct id from saved_authors) a where a.id not in "
+    "(select src from saved_collabs union select dest from saved_collabs)) as isolated_authors"
+)
+
+PAPERS_VALIDATE_SQL = (
+    "select count(*) as rows, "
+    "count(*) filter (where entry_id is null) as null_entry_ids, "
+    "count(*) filter (where entry_id is not null and strpos(entry_id, '/abs/') = 0) as ids_without_abs, "
+    "(select count(*) from papers p where p.entry_id is not null and exists (select 1 from papers q "
+    "where q.entry_id = p.entry_id and q.seq < p.seq)) as redelivered_rows, "
+    "count(*) filter (where title is null) as null_titles, "
+    "count(*) filter (where coalesce(len(authors), 0) = 0) as empty_bylines, "
+    "coalesce(sum(coalesce(len(list_filter(authors, lambda n: n = '')), 0)), 0) as blank_names, "
+    "count(*) filter (where len(list_distinct(authors)) < len(authors)) as repeated_names, "
+    "count(*) filter (where coalesce(len(authors), 0) > 100) as large_bylines from papers"
+)

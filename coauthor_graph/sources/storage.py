@@ -90,3 +90,7 @@ def read_graph_files(spark: SparkSession, authors_path: str, collabs_path: str)
     """Load a graph from two explicit table paths, in the standard schema."""
     return (standard_authors(_read(spark, authors_path, "author")),
             standard_edges(_read(spark, collabs_path, "edge")))
+
+
+# Reference SQL (DuckDB): reading the saved edge table back gives its rows as stored.
+GRAPH_READ_SQL = "select src, dest, paper_id, title from saved_collabs"
