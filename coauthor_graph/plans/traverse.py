@@ -453,7 +453,7 @@ def approx_mean_distance(graph: Graph, sample: int = MEAN_DISTANCE_SOURCES, seed
     """
     spark = graph.spark
     comp = collab_components(graph).checkpoint()
-    connected_pairs = comp.agg(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0
+    connected_pairs = comp.agg(F.sum(F.col("size") - 1)).first()[0] or 0
     sources = (
         graph.vertices.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(sample)
         .select(F.col("id").alias("source"), F.lit(None).cast("int").alias("limit"))
