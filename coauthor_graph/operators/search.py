@@ -66,8 +66,33 @@ def in_any_category(categories: Iterable[str]) -> Column:
     return not_null(F.arrays_overlap(F.col("categories"), wanted))
 
 
+# Field codes of the service's search syntax and the predicate each one builds.
+FIELDS = {
+    "ti": title_has,
+    "abs": abstract_has,
+    "au": author_has,
+    "cat": in_category,
+    "all": any_field_has,
+}
+
+
+def search_field(field: str, term: str) -> Column:
+    """The predicate of one ``field:term`` search, for a field code of :data:`FIELDS`."""
+    if field not in FIELDS:
+        raise ValueError(f"unknown search field {field!r}; expected one of {sorted(FIELDS)}")
+    return FIELDS[field](term)
+
+
+def search_phrase(field: str, phrase: str) -> Column:
+    """A quoted phrase: its words must occur consecutively (within one name for ``au``)."""
+    return search_field(field, phrase)
+
+
 def search(papers: DataFrame, predicate: Column) -> DataFrame:
-    """The papers matching a predicate, one row per matching row."""
+    """The papers matching a predicate, one row per matching row.
+
+    Combine predicates with ``&`` (AND), ``|`` (OR) and ``& ~`` (ANDNOT).
+    """
     return papers.where(predicate)
 
 

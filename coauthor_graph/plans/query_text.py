@@ -19,21 +19,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coauthor_graph.operators.search import (
-    abstract_has,
-    any_field_has,
-    author_has,
-    in_category,
-    title_has,
-)
-
-_FIELDS = {
-    "ti": title_has,
-    "abs": abstract_has,
-    "au": author_has,
-    "cat": in_category,
-    "all": any_field_has,
-}
+from coauthor_graph.operators.search import FIELDS, search_field
 _OPERATORS = ("AND", "OR", "ANDNOT")
 
 
@@ -60,10 +46,9 @@ def _term(token: str) -> Column:
     if token == "all":
         return F.lit(True)
     field, sep, value = token.partition(":")
-    if not sep or field not in _FIELDS:
+    if not sep or field not in FIELDS:
         raise ValueError(f"unsupported search term: {token!r}")
-    value = value.strip('"').replace("+", " ")
-    return _FIELDS[field](value)
+    return search_field(field, value.strip('"').replace("+", " "))
 
 
 def search_predicate(text: str) -> Column:
