@@ -28,9 +28,10 @@ round shuffles only the frontier.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coauthor_graph.operators.build import adjacency as adjacency_of
@@ -53,6 +54,20 @@ STATUS_DISCONNECTED = "disconnected"
 STATUS_UNKNOWN = "unknown_author"
 
 
+_observations = itertools.count()
+
+
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` and return it with its row count, in one job.
+
+    The count is an observed metric of the checkpoint job itself, so no
+    second pass reads the checkpointed files back.
+    """
+    obs = Observation(f"rows_{next(_observations)}")
+    saved = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint()
+    return saved, int(obs.get["rows"])
+
+
 @dataclass
 class Graph:
     """A prepared graph: dictionary, edge rows, vertices and partitioned adjacency."""
@@ -120,8 +135,8 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
     if with_paths:
         level0 = level0.select("*", F.lit(None).cast("bigint").alias("parent"),
                                F.array(F.col("id")).alias("path"))
-    level0 = level0.checkpoint()
-    sizes = [level0.count()]
+    level0, n0 = checkpoint_counted(level0)
+    sizes = [n0]
     levels = [level0]
     pending = None
     found = []
@@ -129,7 +144,8 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
         pending = targets.join(start.select("source"), "source", "left_semi").checkpoint()
         hit = level0.join(pending, (level0.source == pending.source) & (level0.id == pending.target))
         found.append(hit.select(level0.source, pending.target, level0.depth).checkpoint())
-        pending = pending.join(found[-1].select("source", "target"), ["source", "target"], "left_anti").checkpoint()
+        pending, _ = checkpoint_counted(
+            pending.join(found[-1].select("source", "target"), ["source", "target"], "left_anti"))
     prev = None
     depth = 0
     while sizes[-1] > 0 and (max_depth is None or depth < max_depth):
@@ -151,8 +167,7 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
             new = fresh.select("source", "id", "limit").distinct().select(
                 "source", "id", F.lit(depth + 1).alias("depth"), "limit"
             )
-        new = new.checkpoint()
-        n = new.count()
+        new, n = checkpoint_counted(new)
         if n == 0:
             break
         prev = levels[-1]
@@ -162,9 +177,9 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
         if pending is not None:
             hit = new.join(pending, (new.source == pending.source) & (new.id == pending.target))
             found.append(hit.select(new.source, pending.target, new.depth).checkpoint())
-            pending = pending.join(found[-1].select("source", "target"), ["source", "target"],
-                                   "left_anti").checkpoint()
-            if pending.isEmpty():
+            pending, left = checkpoint_counted(
+                pending.join(found[-1].select("source", "target"), ["source", "target"], "left_anti"))
+            if left == 0:
                 break
     found_df = None
     if found:
@@ -201,10 +216,13 @@ def _resolve_one(graph: Graph, name: str | None) -> int | None:
     return None if row[0] is None else int(row[0])
 
 
-def _is_vertex(graph: Graph, vid: int | None) -> bool:
-    if vid is None:
+def _are_vertices(graph: Graph, *ids: int | None) -> bool:
+    """True when every id is a vertex (one filtered scan of the vertices)."""
+    if any(v is None for v in ids):
         return False
-    return not graph.vertices.where(F.col("id") == F.lit(vid)).isEmpty()
+    wanted = set(int(v) for v in ids)
+    found = graph.vertices.where(F.col("id").isin(*wanted)).select("id").distinct().count()
+    return found == len(wanted)
 
 
 @dataclass
@@ -220,7 +238,7 @@ class PairAnswer:
 def pair_search(graph: Graph, id1: int | None, id2: int | None, depth_max: int = DEFAULT_DEPTH,
                 with_path: bool = False) -> PairAnswer:
     """Distance and status between two vertex ids (with the chosen path if asked)."""
-    if not (_is_vertex(graph, id1) and _is_vertex(graph, id2)):
+    if not _are_vertices(graph, id1, id2):
         return PairAnswer(id1, id2, depth_max, None, STATUS_UNKNOWN, None)
     if id1 == id2:
         return PairAnswer(id1, id2, depth_max, 0, STATUS_FOUND, [id1])
@@ -424,7 +442,7 @@ def components(graph: Graph, max_rounds: int = 64) -> DataFrame:
         many_parents = small.groupBy("a").agg(F.count_distinct("b").alias("n")).where(F.col("n") > 1)
         centres_as_children = small.select("a").join(small.select(F.col("b").alias("a")), "a", "left_semi")
         edges = small
-        if many_parents.isEmpty() and centres_as_children.isEmpty():
+        if many_parents.select("a").unionByName(centres_as_children.select("a")).isEmpty():
             break
     else:
         raise RuntimeError("components did not converge")
