@@ -28,14 +28,14 @@ round shuffles only the frontier.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coauthor_graph.operators.build import adjacency as adjacency_of
 from coauthor_graph.operators.build import vertices as vertices_of
+from coauthor_graph.session import checkpoint_counted as checkpoint_with_metrics
 from coauthor_graph.session import ensure_checkpoint_dir
 
 DEFAULT_DEPTH = 3
@@ -54,18 +54,10 @@ STATUS_DISCONNECTED = "disconnected"
 STATUS_UNKNOWN = "unknown_author"
 
 
-_observations = itertools.count()
-
-
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and return it with its row count, in one job.
-
-    The count is an observed metric of the checkpoint job itself, so no
-    second pass reads the checkpointed files back.
-    """
-    obs = Observation(f"rows_{next(_observations)}")
-    saved = df.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint()
-    return saved, int(obs.get["rows"])
+    """Checkpoint ``df`` and count its rows in the same job."""
+    saved, metrics = checkpoint_with_metrics(df)
+    return saved, int(metrics["rows"])
 
 
 @dataclass

@@ -9,11 +9,13 @@ session runs in local mode and nothing is configured.
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -81,3 +83,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_observations = itertools.count()
+
+
+def _observed(df: DataFrame, metrics: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
+    obs = Observation(f"metrics_{next(_observations)}")
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics), obs
+
+
+def checkpoint_counted(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and return it with its row count (``rows``) and any named ``metrics``.
+
+    The metrics are observed by the checkpoint job itself, in its final
+    stage, so they need no second pass and a retried task counts once.
+    """
+    marked, obs = _observed(df, metrics)
+    saved = marked.checkpoint()
+    return saved, {k: (0 if v is None else v) for k, v in obs.get.items()}
+
+
+def write_parquet_counted(df: DataFrame, path: str, sort_key: str | None = None,
+                          *metrics: Column) -> dict:
+    """Overwrite ``path`` with ``df``; return ``rows`` and any named ``metrics`` of what was written."""
+    marked, obs = _observed(df, metrics)
+    if sort_key is not None:
+        marked = marked.sortWithinPartitions(sort_key)
+    marked.write.mode("overwrite").parquet(path)
+    return {k: (0 if v is None else v) for k, v in obs.get.items()}

@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coauthor_graph.session import write_parquet_counted
+
 AUTHOR_COLUMNS = ("id", "name")
 EDGE_COLUMNS = ("src", "dest", "paper_id", "title")
 
@@ -49,9 +51,11 @@ def standard_edges(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, sort_key: str) -> int:
-    """Overwrite ``path`` with ``df`` and return the number of rows written (read back)."""
-    df.sortWithinPartitions(sort_key).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Overwrite ``path`` with ``df`` and return the number of rows written.
+
+    The count is observed by the write job itself, not read back.
+    """
+    return int(write_parquet_counted(df, path, sort_key)["rows"])
 
 
 def graph_write(authors: DataFrame, collabs: DataFrame, root: str, label: str = "all",
