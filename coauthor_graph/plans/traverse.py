@@ -22,8 +22,11 @@ sources at once:
 Only the size of each new level returns to the driver: it decides whether
 to stop and whether the next frontier is small enough to broadcast.
 
-The adjacency is hash-partitioned on ``u`` and checkpointed once, so each
-round shuffles only the frontier.
+The adjacency is hash-partitioned on ``(u, salt)`` and checkpointed once,
+so each round shuffles only the frontier. ``salt`` is 0 except for hubs,
+authors with more than ``rows_per_salt`` co-authors: a hub's rows are spread
+over several salt values by a hash of ``v``, so no task holds a whole hub,
+and a frontier row of a hub is copied once per salt before the join.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ from pyspark.sql import functions as F
 from coauthor_graph.operators.build import adjacency as adjacency_of
 from coauthor_graph.operators.build import vertices as vertices_of
 from coauthor_graph.session import checkpoint_counted as checkpoint_with_metrics
-from coauthor_graph.session import ensure_checkpoint_dir
+from coauthor_graph.session import checkpoint_partitioned, ensure_checkpoint_dir
 
 DEFAULT_DEPTH = 3
 
@@ -44,6 +47,14 @@ DEFAULT_DEPTH = 3
 # a larger one is shuffled on ``id`` to meet the pre-partitioned adjacency.
 FRONTIER_BROADCAST_ROWS = 250_000
 
+# Authors with more co-authors than this are hubs; their adjacency rows are
+# spread over ceil(degree / ADJ_ROWS_PER_SALT) salt values, at most MAX_ADJ_SALT.
+ADJ_ROWS_PER_SALT = 1 << 18
+MAX_ADJ_SALT = 1024
+# Most hubs salted, largest first; the hub table is broadcast, so it is
+# bounded. Vertices beyond the bound are joined unsalted and stay exact.
+MAX_HUBS = 10_000
+
 # Sources sampled for the mean-distance estimate; with this many the
 # standard error of the ratio estimate is a small fraction of the 5% bound.
 MEAN_DISTANCE_SOURCES = 256
@@ -62,27 +73,46 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 @dataclass
 class Graph:
-    """A prepared graph: dictionary, edge rows, vertices and partitioned adjacency."""
+    """A prepared graph: dictionary, edge rows, vertices, partitioned adjacency and hubs.
+
+    ``adjacency``: ``u, v, salt``; ``hubs``: ``u, salts`` for the salted vertices.
+    """
 
     authors: DataFrame
     collabs: DataFrame
     vertices: DataFrame
     adjacency: DataFrame
+    hubs: DataFrame
 
     @property
     def spark(self) -> SparkSession:
         return self.authors.sparkSession
 
 
-def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None = None) -> Graph:
-    """Build the adjacency once, partitioned on ``u``, and checkpoint it and the vertices."""
+def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None = None,
+                  rows_per_salt: int = ADJ_ROWS_PER_SALT) -> Graph:
+    """Build the adjacency once, partitioned on ``(u, salt)``, and checkpoint it, the hubs and the vertices."""
     spark = authors.sparkSession
     ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adj = adjacency_of(collabs).repartition(partitions, "u").checkpoint()
+    links = adjacency_of(collabs).checkpoint()
+    salts = F.least(F.ceil(F.col("degree") / F.lit(rows_per_salt)), F.lit(MAX_ADJ_SALT)).cast("int")
+    hubs = (
+        links.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
+        .where(F.col("degree") > rows_per_salt)
+        .orderBy(F.desc("degree"), F.asc("u")).limit(MAX_HUBS)
+        .select("u", salts.alias("salts"))
+        .checkpoint()
+    )
+    salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("v"), F.col("salts")))
+    adj = (
+        links.join(F.broadcast(hubs), "u", "left")
+        .select("u", "v", salt.cast("int").alias("salt"))
+    )
+    adj = checkpoint_partitioned(adj, partitions, "u", "salt")
     verts = vertices_of(authors, collabs).checkpoint()
-    return Graph(authors, collabs, verts, adj)
+    return Graph(authors, collabs, verts, adj, hubs)
 
 
 @dataclass
@@ -102,11 +132,20 @@ class Levels:
 
 def _expand(graph: Graph, frontier: DataFrame, frontier_rows: int, with_paths: bool) -> DataFrame:
     """Neighbours of the frontier: ``source, id, limit[, ppath]`` (parent path)."""
-    side = F.broadcast(frontier) if frontier_rows <= FRONTIER_BROADCAST_ROWS else frontier
     cols = [F.col("f.source"), F.col("a.v").alias("id"), F.col("f.limit")]
     if with_paths:
         cols.append(F.col("f.path").alias("ppath"))
-    return side.alias("f").join(graph.adjacency.alias("a"), F.col("f.id") == F.col("a.u")).select(*cols)
+    adj = graph.adjacency.alias("a")
+    if frontier_rows <= FRONTIER_BROADCAST_ROWS:
+        # The adjacency is scanned where it lies; hub rows are already spread.
+        return F.broadcast(frontier).alias("f").join(adj, F.col("f.id") == F.col("a.u")).select(*cols)
+    # Copy each hub row of the frontier once per salt, then meet the adjacency
+    # on (id, salt), which matches its partitioning: only the frontier moves.
+    hubs = F.broadcast(graph.hubs.withColumnRenamed("u", "id"))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))
+    salted = frontier.join(hubs, "id", "left").withColumn("salt", copies).drop("salts")
+    cond = (F.col("f.id") == F.col("a.u")) & (F.col("f.salt") == F.col("a.salt"))
+    return salted.alias("f").join(adj, cond).select(*cols)
 
 
 def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,

@@ -112,3 +112,23 @@ def write_parquet_counted(df: DataFrame, path: str, sort_key: str | None = None,
         marked = marked.sortWithinPartitions(sort_key)
     marked.write.mode("overwrite").parquet(path)
     return {k: (0 if v is None else v) for k, v in obs.get.items()}
+
+
+def checkpoint_partitioned(df: DataFrame, partitions: int, *cols: str) -> DataFrame:
+    """Hash-partition and sort ``df`` on ``cols`` and checkpoint it, keeping both properties.
+
+    A checkpoint taken under adaptive execution reports an unknown
+    partitioning, so later joins on ``cols`` would shuffle it again. Taking
+    this one checkpoint with adaptive execution off records the hash
+    partitioning and the sort order, so a sort-merge join on ``cols`` then
+    neither moves nor sorts this side.
+    The session setting is restored afterwards.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.repartition(partitions, *cols).sortWithinPartitions(*cols).checkpoint()
+    finally:
+        spark.conf.set(key, before)
