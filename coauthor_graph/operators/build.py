@@ -26,8 +26,9 @@ from coauthor_graph.operators.numbering import DEFAULT_BLOCK, number_rows
 # are spread over several salt values when joined to the dictionary, so no
 # single task receives all of them.
 ROWS_PER_SALT = 1 << 20
-# Most salt values one name is spread over.
-MAX_SALT = 512
+# Most salt values one name is spread over. The dictionary copies made for
+# salting total about (hot rows / ROWS_PER_SALT), so a high cap costs little.
+MAX_SALT = 1 << 14
 # Most names treated as hot; the hot table is broadcast, so it is bounded.
 HOT_NAMES = 1000
 
