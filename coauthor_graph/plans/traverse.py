@@ -122,6 +122,7 @@ class Levels:
     levels: list[DataFrame]  # level d holds source, id, depth[, limit][, parent, path]
     sizes: list[int]  # rows per level
     found: DataFrame | None = None  # source, target, depth for searched targets
+    hit_depth: int | None = None  # level of ``stop_at``, when it was reached
 
     def tree(self) -> DataFrame:
         out = self.levels[0]
@@ -149,14 +150,17 @@ def _expand(graph: Graph, frontier: DataFrame, frontier_rows: int, with_paths: b
 
 
 def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
-        targets: DataFrame | None = None, max_depth: int | None = None) -> Levels:
+        targets: DataFrame | None = None, max_depth: int | None = None,
+        stop_at: int | None = None) -> Levels:
     """Multi-source breadth-first search.
 
     ``seeds``: ``source, limit`` — one row per source; ``limit`` is the
     deepest level to build for it (NULL: no limit). Sources that are not
     vertices are dropped. ``targets``: optional ``source, target``; a source
     stops expanding once all its targets are reached, and their depths are
-    returned in ``Levels.found``.
+    returned in ``Levels.found``. ``stop_at``: one target id for all
+    sources; the search stops at the first level holding it, which is
+    noticed by the job that writes the level (``Levels.hit_depth``).
     """
     ensure_checkpoint_dir(graph.spark)
     start = seeds.join(graph.vertices.withColumnRenamed("id", "source"), "source", "left_semi")
@@ -198,13 +202,20 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
             new = fresh.select("source", "id", "limit").distinct().select(
                 "source", "id", F.lit(depth + 1).alias("depth"), "limit"
             )
-        new, n = checkpoint_counted(new)
+        if stop_at is None:
+            new, n = checkpoint_counted(new)
+        else:
+            hit = F.max(F.when(F.col("id") == F.lit(stop_at), 1).otherwise(0)).alias("hit")
+            new, metrics = checkpoint_with_metrics(new, hit)
+            n = int(metrics["rows"])
         if n == 0:
             break
         prev = levels[-1]
         levels.append(new)
         sizes.append(n)
         depth += 1
+        if stop_at is not None and metrics["hit"]:
+            return Levels(levels, sizes, None, depth)
         if pending is not None:
             hit = new.join(pending, (new.source == pending.source) & (new.id == pending.target))
             found.append(hit.select(new.source, pending.target, new.depth).checkpoint())
@@ -275,15 +286,13 @@ def pair_search(graph: Graph, id1: int | None, id2: int | None, depth_max: int =
         return PairAnswer(id1, id2, depth_max, 0, STATUS_FOUND, [id1])
     spark = graph.spark
     seeds = spark.createDataFrame([(id1, depth_max)], "source bigint, limit int")
-    targets = spark.createDataFrame([(id1, id2)], "source bigint, target bigint")
-    result = bfs(graph, seeds, with_paths=with_path, targets=targets, max_depth=depth_max)
-    hit = result.found.first() if result.found is not None else None
-    if hit is not None:
+    result = bfs(graph, seeds, with_paths=with_path, max_depth=depth_max, stop_at=id2)
+    if result.hit_depth is not None:
         path = None
         if with_path:
-            row = result.levels[hit["depth"]].where(F.col("id") == F.lit(id2)).select("path").first()
+            row = result.levels[result.hit_depth].where(F.col("id") == F.lit(id2)).select("path").first()
             path = [int(x) for x in row["path"]]
-        return PairAnswer(id1, id2, depth_max, int(hit["depth"]), STATUS_FOUND, path)
+        return PairAnswer(id1, id2, depth_max, result.hit_depth, STATUS_FOUND, path)
     reached = len(result.sizes) - 1
     status = STATUS_DEPTH_LIMIT if reached >= depth_max else STATUS_DISCONNECTED
     return PairAnswer(id1, id2, depth_max, None, status, None)
