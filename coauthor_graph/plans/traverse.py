@@ -174,13 +174,9 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
     sizes = [n0]
     levels = [level0]
     pending = None
-    found = []
     if targets is not None:
-        pending = targets.join(start.select("source"), "source", "left_semi").checkpoint()
-        hit = level0.join(pending, (level0.source == pending.source) & (level0.id == pending.target))
-        found.append(hit.select(level0.source, pending.target, level0.depth).checkpoint())
-        pending, _ = checkpoint_counted(
-            pending.join(found[-1].select("source", "target"), ["source", "target"], "left_anti"))
+        targets = targets.join(start.select("source"), "source", "left_semi").checkpoint()
+        pending, _ = checkpoint_counted(_unreached(targets, level0))
     prev = None
     depth = 0
     while sizes[-1] > 0 and (max_depth is None or depth < max_depth):
@@ -217,18 +213,21 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
         if stop_at is not None and metrics["hit"]:
             return Levels(levels, sizes, None, depth)
         if pending is not None:
-            hit = new.join(pending, (new.source == pending.source) & (new.id == pending.target))
-            found.append(hit.select(new.source, pending.target, new.depth).checkpoint())
-            pending, left = checkpoint_counted(
-                pending.join(found[-1].select("source", "target"), ["source", "target"], "left_anti"))
+            pending, left = checkpoint_counted(_unreached(pending, new))
             if left == 0:
                 break
-    found_df = None
-    if found:
-        found_df = found[0]
-        for f in found[1:]:
-            found_df = found_df.unionByName(f)
-    return Levels(levels, sizes, found_df)
+    result = Levels(levels, sizes)
+    if targets is not None:
+        # Each (source, id) lies on one level only, so this is one row per reached target.
+        tree = result.tree().select("source", F.col("id").alias("target"), "depth")
+        result.found = targets.join(tree, ["source", "target"], "inner").select("source", "target", "depth")
+    return result
+
+
+def _unreached(pending: DataFrame, level: DataFrame) -> DataFrame:
+    """Targets of ``pending`` (``source, target``) that are not on ``level``."""
+    reached = level.select("source", F.col("id").alias("target"))
+    return pending.join(reached, ["source", "target"], "left_anti")
 
 
 def bfs_tree(graph: Graph, sources: DataFrame | list[int], depth_max: int = DEFAULT_DEPTH) -> DataFrame:
