@@ -276,13 +276,84 @@ class PairAnswer:
     path: list[int] | None
 
 
+def _side_step(graph: Graph, side: list[DataFrame], sizes: list[int],
+               other: DataFrame | None, other_rows: int) -> tuple[DataFrame, int, bool]:
+    """The next level of one side of a two-sided search: ``source, id, depth, limit``.
+
+    When ``other`` (the other side's latest level) is given, the job that
+    writes the level also reports whether the level meets it.
+    """
+    depth = len(side) - 1
+    cands = _expand(graph, side[-1], sizes[-1], False).select("source", "id", "limit").distinct()
+    seen = side[-1].select("source", "id")
+    if depth > 0:
+        seen = seen.unionByName(side[-2].select("source", "id"))
+    new = cands.join(seen, ["source", "id"], "left_anti").select(
+        "source", "id", F.lit(depth + 1).alias("depth"), "limit")
+    if other is None:
+        level, n = checkpoint_counted(new)
+        return level, n, False
+    marks = other.select("id", F.lit(1).alias("_meet"))
+    marks = F.broadcast(marks) if other_rows <= FRONTIER_BROADCAST_ROWS else marks
+    flagged = new.join(marks, "id", "left")
+    meet = F.max(F.coalesce(F.col("_meet"), F.lit(0))).alias("meet")
+    level, metrics = checkpoint_with_metrics(flagged, meet)
+    return level.select("source", "id", "depth", "limit"), int(metrics["rows"]), bool(metrics["meet"])
+
+
+def two_sided_distance(graph: Graph, id1: int, id2: int, depth_max: int = DEFAULT_DEPTH) -> PairAnswer:
+    """Distance and status between two different vertices by a search from both ends.
+
+    Each round grows the side with the smaller frontier by one level and
+    checks it against the other side's latest level; the first meeting,
+    after a levels from ``id1`` and b from ``id2``, proves the distance is
+    a + b. When the sides have not met by a + b = ``depth_max`` (or one side
+    runs out), the search from ``id1`` alone goes on to level ``depth_max``
+    to tell ``depth_limit`` from ``disconnected``. A connected pair is found
+    after exploring about two balls of half the radius instead of one of
+    the full radius.
+    """
+    spark = graph.spark
+
+    def root(vid: int) -> DataFrame:
+        row = spark.createDataFrame([(vid, vid, 0, None)], "source bigint, id bigint, depth int, limit int")
+        return row.checkpoint()
+
+    fwd, bwd = [root(id1)], [root(id2)]
+    fsz, bsz = [1], [1]
+    while len(fwd) + len(bwd) - 2 < depth_max and fsz[-1] > 0 and bsz[-1] > 0:
+        if fsz[-1] <= bsz[-1]:
+            level, n, met = _side_step(graph, fwd, fsz, bwd[-1], bsz[-1])
+            fwd.append(level)
+            fsz.append(n)
+        else:
+            level, n, met = _side_step(graph, bwd, bsz, fwd[-1], fsz[-1])
+            bwd.append(level)
+            bsz.append(n)
+        if met:
+            return PairAnswer(id1, id2, depth_max, len(fwd) + len(bwd) - 2, STATUS_FOUND, None)
+    while len(fwd) - 1 < depth_max and fsz[-1] > 0:
+        level, n, _ = _side_step(graph, fwd, fsz, None, 0)
+        fwd.append(level)
+        fsz.append(n)
+    reached = len(fwd) - 1 if fsz[-1] > 0 else len(fwd) - 2
+    status = STATUS_DEPTH_LIMIT if reached >= depth_max else STATUS_DISCONNECTED
+    return PairAnswer(id1, id2, depth_max, None, status, None)
+
+
 def pair_search(graph: Graph, id1: int | None, id2: int | None, depth_max: int = DEFAULT_DEPTH,
                 with_path: bool = False) -> PairAnswer:
-    """Distance and status between two vertex ids (with the chosen path if asked)."""
+    """Distance and status between two vertex ids (with the chosen path if asked).
+
+    Without a path the search runs from both ends; the chosen path (the
+    lexicographically smallest shortest one) comes from a search from ``id1``.
+    """
     if not _are_vertices(graph, id1, id2):
         return PairAnswer(id1, id2, depth_max, None, STATUS_UNKNOWN, None)
     if id1 == id2:
         return PairAnswer(id1, id2, depth_max, 0, STATUS_FOUND, [id1])
+    if not with_path:
+        return two_sided_distance(graph, int(id1), int(id2), depth_max)
     spark = graph.spark
     seeds = spark.createDataFrame([(id1, depth_max)], "source bigint, limit int")
     result = bfs(graph, seeds, with_paths=with_path, max_depth=depth_max, stop_at=id2)

@@ -179,3 +179,22 @@ def test_salted_hubs_and_shuffled_frontier_give_the_same_tree(spark, sf001, grap
     monkeypatch.setattr(traverse, "FRONTIER_BROADCAST_ROWS", -1)
     got = sorted(map(tuple, traverse.bfs_tree(salted, sources, 3).collect()))
     assert got == want
+
+
+def test_two_sided_distance_matches_brute_force(graph, saved):
+    adj, verts = saved["adj"], saved["verts"]
+    src = min(i for i in verts if i in adj)
+    paths = brute.bfs_paths(adj, src)
+    far = max(paths, key=lambda v: (len(paths[v]), -v))
+    d_far = len(paths[far]) - 1
+    lonely = min((i for i in verts if i not in paths), default=None)
+    cases = [(src, far, d) for d in (0, 1, d_far - 1, d_far, d_far + 2)]
+    if lonely is not None:
+        cases += [(src, lonely, 2), (lonely, src, 2), (src, lonely, d_far + 3)]
+    for _, a1, a2, dm in saved["requests"]:
+        id1, id2 = saved["by_name"].get(a1), saved["by_name"].get(a2)
+        if id1 is not None and id2 is not None and id1 != id2:
+            cases.append((id1, id2, 3 if dm is None else dm))
+    for id1, id2, dm in cases:
+        got = traverse.two_sided_distance(graph, id1, id2, dm)
+        assert (got.distance, got.status) == brute.distance_status(adj, verts, id1, id2, dm), (id1, id2, dm)
