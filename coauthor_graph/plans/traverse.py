@@ -573,17 +573,20 @@ def collab_components(graph: Graph) -> DataFrame:
 def approx_mean_distance(graph: Graph, sample: int = MEAN_DISTANCE_SOURCES, seed: int = 17) -> DataFrame:
     """Estimated mean shortest distance over connected ordered pairs, and their exact number.
 
-    Sources are a bottom-k sample by a seeded 64-bit hash of the id, which
-    is uniform, deterministic and chosen without collecting ids. With at
-    most ``sample`` vertices every vertex is a source and the mean is exact.
-    The estimate is the ratio of distance sums to reached-vertex counts over
-    the sampled sources.
+    Sources are a bottom-k sample, by a seeded 64-bit hash of the id, of the
+    vertices that have at least one co-author: isolated vertices add
+    nothing to either sum, so leaving them out only removes wasted samples.
+    The hash makes the sample uniform, deterministic and chosen without
+    collecting ids. With at most ``sample`` such vertices every one is a
+    source and the mean is exact. The estimate is the ratio of distance
+    sums to reached-vertex counts over the sampled sources.
     """
     spark = graph.spark
     comp = collab_components(graph).checkpoint()
     connected_pairs = comp.agg(F.sum(F.col("size") - 1)).first()[0] or 0
     sources = (
-        graph.vertices.orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(sample)
+        comp.where(F.col("size") > 1)
+        .orderBy(F.xxhash64(F.col("id"), F.lit(seed)), "id").limit(sample)
         .select(F.col("id").alias("source"), F.lit(None).cast("int").alias("limit"))
     )
     result = bfs(graph, sources)
