@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coauthor_graph.llm import language, near_duplicates, packing, personal_data
+from coauthor_graph.llm import language, near_duplicates, packing, personal_data, sharding, simhash, url_filter
+from coauthor_graph.llm.numbering import number_within
 from coauthor_graph.llm.tables import fold, hex64, read
 
 
@@ -24,6 +25,15 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(read(spark, root, "documents"))
 
 
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform shuffle of all documents into 24 shards; their row counts differ by one at most."""
+    docs = read(spark, root, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint and the smallest id of its near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(read(spark, root, "documents"))
@@ -37,3 +47,50 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return (language.with_language(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score")))
+
+
+def judge_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is blocked, by rule or by the template of its path."""
+    return url_filter.judge(read(spark, root, "pages").select("page_id", "url")).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How stable fingerprints are: each document against an edited version of itself, and against the next document.
+
+    In the edited text, the second half is replaced by the beginning of the
+    next document by id (after the last: the first). ``n_near`` counts the
+    other fingerprints at most 3 bits away.
+    """
+    docs = (read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("half", F.floor(F.char_length("text") / 2).cast("int")))
+    ids = docs.groupBy("doc_id").agg(F.max("half").alias("half")).where("doc_id is not null")
+    placed = number_within(ids.orderBy("doc_id").withColumn("all", F.lit(0)), "all", "rank").drop("all").checkpoint()
+    last = F.lit(placed.agg(F.max("rank")).first()[0])
+    follows = (placed.withColumn("next_rank", F.when(F.col("rank") < last, F.col("rank") + 1).otherwise(0))
+               .select("doc_id", "half", "next_rank")
+               .join(placed.select(F.col("doc_id").alias("next_id"), F.col("rank").alias("next_rank")), "next_rank").checkpoint())
+    heads = (docs.select(F.col("doc_id").alias("next_id"), "text")
+             .join(follows.select("doc_id", "next_id", F.col("half").alias("most")), "next_id")
+             .select("doc_id", F.expr("left(text, most)").alias("head")).groupBy("doc_id").agg(F.min("head").alias("head")))
+    edited = (docs.join(heads, "doc_id", "left")
+              .withColumn("edited", F.expr("concat(left(text, char_length(text) - half), left(coalesce(head, ''), half))"))
+              .select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                      F.xxhash64("text").alias("text_key"),
+                      F.explode(F.array(F.struct(F.lit(0).alias("v"), "text"), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text")))).alias("x"))
+              .select("doc_id", "n_chars", "edited_sha256", "text_key", "x.v", "x.text"))
+    keys = ["doc_id", "n_chars", "edited_sha256", "text_key"]
+    prints = simhash.with_simhash(edited, [*keys, "v"])
+    # Both versions of a row side by side; repeated rows keep their number.
+    both = (prints.groupBy(*keys).agg(F.max(F.when(F.col("v") == 0, F.col("fingerprint"))).alias("own"),
+                                      F.max(F.when(F.col("v") == 1, F.col("fingerprint"))).alias("changed"),
+                                      F.sum("v").alias("rows"))
+            .select(*keys, "own", "changed", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy")).checkpoint())
+    next_print = (follows.select(F.col("doc_id").alias("of_id"), F.col("next_id").alias("doc_id"))
+                  .join(both.groupBy("doc_id").agg(F.min("own").alias("next_own")), "doc_id").select(F.col("of_id").alias("doc_id"), "next_own"))
+    pairs = simhash.near_pairs(both, 3, "own")
+    near = (pairs.select(F.explode(F.array("a", "b")).alias("own")).groupBy("own").agg(F.count(F.lit(1)).alias("n_near")).checkpoint())
+    return (both.join(next_print, "doc_id", "left").join(near, "own", "left").select(
+        "doc_id", "n_chars", "edited_sha256", hex64(F.col("own")).alias("fingerprint"), hex64(F.col("changed")).alias("edited_fingerprint"),
+        simhash.likeness("own", "changed").alias("near_edited"), F.coalesce(simhash.likeness("own", "next_own"), F.lit(0.0)).alias("near_next"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near")))
