@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coauthor_graph.llm import language, near_duplicates, packing, personal_data, sharding, simhash, url_filter
+from coauthor_graph.llm import language, near_duplicates, packing, personal_data, pieces, sharding, simhash, url_filter
 from coauthor_graph.llm.numbering import number_within
 from coauthor_graph.llm.tables import fold, hex64, read
 
@@ -40,6 +42,20 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", hex64(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def encode_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them.
+
+    ``model_file`` is read where the job is started; it defaults to the 32k BPE
+    model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    coded = pieces.with_ids(read(spark, root, "documents").select("doc_id", "text"), model).drop("text")
+    written = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(" "))
+    return pieces.with_text(coded, model).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learnt from four fifths of the labelled ones."""
     docs = read(spark, root, "documents").select("doc_id", "text", "lang")
