@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coauthor_graph.llm import language, near_duplicates, packing, personal_data, pieces, sharding, simhash, url_filter
+from coauthor_graph.llm import language, language_model, near_duplicates, packing, personal_data, pieces, sharding, simhash, url_filter, vector_search
 from coauthor_graph.llm.numbering import number_within
 from coauthor_graph.llm.tables import fold, hex64, read
 
@@ -110,3 +110,21 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", hex64(F.col("own")).alias("fingerprint"), hex64(F.col("changed")).alias("edited_fingerprint"),
         simhash.likeness("own", "changed").alias("near_edited"), F.coalesce(simhash.likeness("own", "next_own"), F.lit(0.0)).alias("near_next"),
         F.coalesce("n_near", F.lit(0)).alias("n_near")))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document by a language model of nine tenths of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    model = language_model.train(docs.where(~held_out))
+    return language_model.with_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "scores.n_tokens", "scores.n_known",
+        F.lit(int(model.tokens)).cast("bigint").alias("train_tokens"), "scores.base_score", "scores.score")
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors, by integer inner product, of every hundredth vector."""
+    rows = read(spark, root, "embeddings")
+    finite = F.expr("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    whole = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return vector_search.top_k(whole, F.col("vec_id") % 100 == 0)
