@@ -78,19 +78,21 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     next document by id (after the last: the first). ``n_near`` counts the
     other fingerprints at most 3 bits away.
     """
-    docs = (read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("half", F.floor(F.char_length("text") / 2).cast("int")))
-    ids = docs.groupBy("doc_id").agg(F.max("half").alias("half")).where("doc_id is not null")
+    # Both joins below take the texts by the same two columns and no null key, so that the texts are shuffled once.
+    docs = read(spark, root, "documents").select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"),
+                                                 F.coalesce("text", F.lit("")).alias("text"))
+    doc_id, half = F.expr("cast(nullif(key, '') as bigint)"), "cast(floor(char_length(text) / 2) as int)"
+    ids = docs.groupBy(doc_id.alias("doc_id")).agg(F.max(F.expr(half)).alias("half")).where("doc_id is not null")
     placed = number_within(ids.orderBy("doc_id").withColumn("all", F.lit(0)), "all", "rank").drop("all").checkpoint()
     last = F.lit(placed.agg(F.max("rank")).first()[0])
     follows = (placed.withColumn("next_rank", F.when(F.col("rank") < last, F.col("rank") + 1).otherwise(0))
                .select("doc_id", "half", "next_rank")
                .join(placed.select(F.col("doc_id").alias("next_id"), F.col("rank").alias("next_rank")), "next_rank").checkpoint())
-    heads = (docs.select(F.col("doc_id").alias("next_id"), "text")
-             .join(follows.select("doc_id", "next_id", F.col("half").alias("most")), "next_id")
-             .select("doc_id", F.expr("left(text, most)").alias("head")).groupBy("doc_id").agg(F.min("head").alias("head")))
-    edited = (docs.join(heads, "doc_id", "left")
-              .withColumn("edited", F.expr("concat(left(text, char_length(text) - half), left(coalesce(head, ''), half))"))
+    heads = (docs.join(follows.select(F.coalesce(F.col("next_id").cast("string"), F.lit("")).alias("key"), "doc_id", F.col("half").alias("most")), "key")
+             .select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), F.expr("left(text, most)").alias("head"))
+             .groupBy("key").agg(F.min("head").alias("head")))
+    edited = (docs.join(heads, "key", "left").withColumn("doc_id", doc_id)
+              .withColumn("edited", F.expr(f"concat(left(text, char_length(text) - {half}), left(coalesce(head, ''), {half}))"))
               .select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                       F.xxhash64("text").alias("text_key"),
                       F.explode(F.array(F.struct(F.lit(0).alias("v"), "text"), F.struct(F.lit(1).alias("v"), F.col("edited").alias("text")))).alias("x"))
