@@ -24,25 +24,22 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from coauthor_graph.llm.shared_files import ArrayFolder
+from coauthor_graph.llm.tables import portions
 from coauthor_graph.session import scratch_path
 
 #: Bytes of text for each shard, and tokens that a task counts before it passes the counts on.
 SHARD_BYTES, HELD_TOKENS = 32 << 20, 4_000_000
-_END = xxh64_intdigest(b"")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts, each text closed by an end token; and the number of tokens of each."""
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    ends = np.cumsum(sizes) - 1
-    out = np.empty(int(sizes.sum()), np.uint64)
-    inner = np.ones(len(out), bool)
-    inner[ends] = False
-    out[inner] = np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, len(out) - len(words))
-    out[ends] = _END
-    return out, sizes
+    """The word hashes of all texts, each text closed by the hash of the empty word; and the number of tokens of each."""
+    parts = []
+    for t in texts:
+        words = (t or "").encode("utf-8", "replace").lower().split()
+        words.append(b"")
+        parts.append(np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,10 +190,12 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held, n = [], 0
             for batch in chain(batches, repeat(None, 1)):
-                if batch is not None and len(batch):
-                    held.append(make(batch["text"].tolist()))
-                    n += len(held[-1])
-                if held and (batch is None or n >= HELD_TOKENS):
+                for some in portions(batch["text"].tolist()) if batch is not None else [None]:
+                    if some:
+                        held.append(make(some))
+                        n += len(held[-1])
+                    if not held or some and n < HELD_TOKENS:
+                        continue
                     keys, counts = np.unique(np.concatenate(held), return_counts=True)
                     held, n = [], 0
                     yield pd.DataFrame(_rows(shard_of(keys, bits), keys, counts), columns=["shard", "kind", "n", "keys", "counts"])
@@ -274,6 +273,7 @@ def with_scores(docs: DataFrame, model: BigramModel, text: str | Column = "text"
     @F.pandas_udf("n_tokens bigint, n_known bigint, base_score double, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield model.score(texts.tolist())
+            parts = [model.score(some) for some in portions(texts.tolist())]
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score"])
 
     return docs.withColumn(out, score(text))

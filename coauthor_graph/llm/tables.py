@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,3 +21,15 @@ def fold(id_column: Column, folds: int) -> Column:
 def hex64(c: Column) -> Column:
     """A bigint as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(c), 16, "0"))
+
+
+def portions(texts: list[str | None], characters: int = 1 << 22) -> Iterator[list[str | None]]:
+    """Neighbouring texts in lists of about so many characters, to bound what a worker holds at once."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or "") + 1
+        if size >= characters:
+            yield texts[start: i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
