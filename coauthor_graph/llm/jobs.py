@@ -50,10 +50,10 @@ def encode_documents(spark: SparkSession, root: str, model_file: str | None = No
     """
     with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    coded = pieces.with_ids(read(spark, root, "documents").select("doc_id", "text"), model).drop("text")
-    written = F.replace(F.btrim(F.col("ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(" "))
-    return pieces.with_text(coded, model).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    coded = pieces.with_ids(read(spark, root, "documents").select("doc_id", "text"), model)
+    written = F.replace(F.btrim(F.col("pieces.ids").cast("string"), F.lit("[]")), F.lit(", "), F.lit(" "))
+    return coded.select(
+        "doc_id", F.size("pieces.ids").cast("bigint").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("pieces.text", 256).alias("decoded_sha256"))
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,18 +11,24 @@ both together gives these two again. The ids are then read off backwards.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from coauthor_graph.llm.tables import portions
+
 SPACE = "▁"
 #: Words, and pairs of tokens, that a Python worker remembers.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 800_000, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 350_000, 500_000
 
 
 class PieceCoder:
@@ -62,7 +68,9 @@ class PieceCoder:
                 self.automaton.add_word(piece, (len(piece), i))
         self.automaton.make_automaton()
         self.pairs: dict[int, bool] = {}
+        # Words met lately, and before: what isn't met again is forgotten.
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding by its definition, for short texts."""
@@ -118,10 +126,10 @@ class PieceCoder:
         for word in self.words(" " + text.replace(SPACE, " ")) if text else ():
             ids = known.get(word)
             if ids is None:
-                ids = self.word(word.replace(" ", SPACE))
+                ids = self.older.get(word) or self.word(word.replace(" ", SPACE))
                 if len(word) <= 64:
                     if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
+                        self.older, self.known = known, (known := {})
                     known[word] = ids
             out += ids
         out.append(self.end)
@@ -132,21 +140,40 @@ class PieceCoder:
         return (raw[1:] if raw[:1] == b" " and self.text[ids[0]] else raw).decode("utf-8", "replace")
 
 
-def with_ids(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids") -> DataFrame:
-    """Add ``out``: the token ids of the whole text and an end id, as ``array<int>``.
+@lru_cache(1)
+def coder(model: bytes) -> PieceCoder:
+    """The coder of this worker, with all that it remembers; later tasks use it again."""
+    return PieceCoder(model)
 
-    A null text counts as empty and has the end id alone. ``model`` is the
-    content of the model's file. Other columns stay; one named ``out`` is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(shared.value)
-        for texts in batches:
-            yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts], dtype=object)
+def with_ids(docs: DataFrame, model: bytes, text: str = "text", out: str = "pieces") -> DataFrame:
+    """Add ``out``: a struct of the token ids (``ids``) and the text decoded from them (``text``).
 
-    return docs.withColumn(out, encode(F.col(text)))
+    The whole text is encoded, and an end id added. A null text counts as
+    empty and has the end id alone. ``model`` is the content of the model's
+    file. Other columns stay; one named ``out`` is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rest = [f for f in docs.schema.fields if f.name != out]
+    columns, at = docs.columns, docs.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = coder(shared.value)
+        for batch in batches:
+            start = 0
+            for texts in portions(batch.column(at).to_pylist(), 1 << 20):
+                ids, ends, back = array("i"), [0], []
+                for t in texts:
+                    found = own.encode(t or "")
+                    ids.extend(found)
+                    ends.append(len(ids))
+                    back.append(own.decode(found))
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                kept = [batch.column(i).slice(start, len(texts)) for i, name in enumerate(columns) if name != out]
+                yield pa.RecordBatch.from_arrays([*kept, pa.StructArray.from_arrays([found, pa.array(back, pa.string())], ["ids", "text"])], [*(c for c in columns if c != out), out])
+                start += len(texts)
+
+    return docs.mapInArrow(encode, StructType([*rest, StructField(out, StructType().add("ids", ArrayType(IntegerType())).add("text", "string"))]))
 
 
 def with_text(docs: DataFrame, model: bytes, ids: str = "ids", out: str = "text") -> DataFrame:
@@ -155,8 +182,8 @@ def with_text(docs: DataFrame, model: bytes, ids: str = "ids", out: str = "text"
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = PieceCoder(shared.value)
+        own = coder(shared.value)
         for rows in batches:
-            yield pd.Series([None if x is None else coder.decode(x.tolist()) for x in rows], dtype=object)
+            yield pd.Series([None if x is None else own.decode(x.tolist()) for x in rows], dtype=object)
 
     return docs.withColumn(out, decode(F.col(ids)))
