@@ -159,7 +159,7 @@ def harvest_limit(spark: SparkSession, root: str, request: int = -1) -> DataFram
 
 def _page_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = tables.feed_pages(spark, root).schema
-    return streams.file_stream(spark, root, schema, file_glob="feed_pages.parquet").select(
+    return streams.file_stream(spark, tables.table_path(root, "feed_pages"), schema).select(
         *[F.col(f.name) for f in schema.fields])
 
 
@@ -446,7 +446,7 @@ def batch_distance_stream(spark: SparkSession, root: str, out_root: str | None =
     ensure_checkpoint_dir(spark)
     out_root = out_root or scratch_path(spark, "distance-stream")
     schema = tables.distance_requests(spark, root).schema
-    requests = streams.file_stream(spark, root, schema, file_glob="distance_requests.parquet")
+    requests = streams.file_stream(spark, tables.table_path(root, "distance_requests"), schema)
     answers = streams.batch_distance_stream(requests, _graph(spark, root), os.path.join(out_root, "answers"),
                                             os.path.join(out_root, "_checkpoint"))
     return streams.read_batches(spark, answers, streams.ANSWER_SCHEMA)

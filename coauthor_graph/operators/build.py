@@ -26,17 +26,6 @@ from coauthor_graph.operators.numbering import DEFAULT_BLOCK, number_rows
 # are spread over several salt values when joined to the dictionary, so no
 # single task receives all of them.
 ROWS_PER_SALT = 1 << 20
-# Most salt values one name is spread over. The dictionary copies made for
-# salting total about (hot rows / ROWS_PER_SALT), so a high cap costs little.
-MAX_SALT = 1 << 14
-# Most names treated as hot; the hot table is broadcast, so it is bounded.
-HOT_NAMES = 1000
-
-# First appearance is packed into one long, seq * 2**POS_BITS + pos, so the
-# minimum runs as a hash aggregate instead of a sort aggregate over structs.
-POS_BITS = 20
-POS_LIMIT = 1 << POS_BITS
-SEQ_LIMIT = 1 << (63 - POS_BITS)
 
 
 def authorships(papers: DataFrame) -> DataFrame:
@@ -48,31 +37,16 @@ def authorships(papers: DataFrame) -> DataFrame:
     )
 
 
-def _first_key(seq, pos):
-    """``seq * 2**POS_BITS + pos``, failing loudly on values that do not fit."""
-    return (
-        F.when((pos >= POS_LIMIT) | (seq >= SEQ_LIMIT) | (seq < 0),
-               F.raise_error(F.lit("seq or byline position out of range for ordering key")))
-        .otherwise(seq * F.lit(POS_LIMIT) + pos)
-    )
-
-
 def first_appearances(elements: DataFrame) -> DataFrame:
     """Per distinct name: where it first appears and how often it occurs.
 
     Both aggregates are partial, so a name in millions of bylines costs one
     row per map task in the shuffle.
     """
-    key = _first_key(F.col("seq"), F.col("pos").cast("bigint"))
     return (
         elements.groupBy("name")
-        .agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("occurrences"))
-        .select(
-            "name",
-            F.shiftright("_first", POS_BITS).alias("first_seq"),
-            (F.col("_first") % F.lit(POS_LIMIT)).cast("int").alias("first_pos"),
-            "occurrences",
-        )
+        .agg(F.min(F.struct("seq", "pos")).alias("_first"), F.count(F.lit(1)).alias("occurrences"))
+        .select("name", F.col("_first.seq").alias("first_seq"), F.col("_first.pos").alias("first_pos"), "occurrences")
     )
 
 
@@ -93,16 +67,10 @@ def name_counts(elements: DataFrame) -> DataFrame:
     return elements.groupBy("name").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-def hot_names(counts: DataFrame, rows_per_salt: int = ROWS_PER_SALT,
-              limit: int = HOT_NAMES) -> DataFrame:
-    """Names with more than ``rows_per_salt`` rows, at most ``limit`` of them, with their salt count."""
-    salts = F.least(F.ceil(F.col("occurrences") / F.lit(rows_per_salt)), F.lit(MAX_SALT))
-    return (
-        counts.where(F.col("occurrences") > rows_per_salt)
-        .orderBy(F.desc("occurrences"), F.asc("name"))
-        .limit(limit)
-        .select("name", salts.cast("int").alias("_salts"))
-    )
+def hot_names(counts: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Names with more than ``rows_per_salt`` rows, with their salt count: one for each so many rows at most."""
+    return counts.where(F.col("occurrences") > rows_per_salt).select(
+        "name", F.ceil(F.col("occurrences") / F.lit(rows_per_salt)).cast("int").alias("_salts"))
 
 
 def encode_names(elements: DataFrame, dictionary: DataFrame, counts: DataFrame | None = None,
@@ -113,7 +81,8 @@ def encode_names(elements: DataFrame, dictionary: DataFrame, counts: DataFrame |
     count; its elements pick a salt from a hash of their own columns (so a
     recomputed task picks the same one) and its dictionary rows are copied
     once per salt. The shuffle join on (name, salt) then spreads a hot name
-    over that many tasks. The hot table is a bounded broadcast. An element
+    over that many tasks. The hot table has at most one row for every
+    ``rows_per_salt`` elements, so it can be broadcast. An element
     without a match is dropped; one matching several dictionary rows gives
     one row per id.
     """
