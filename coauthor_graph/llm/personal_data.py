@@ -207,7 +207,8 @@ def examples_of(text: str) -> Iterator[tuple[list[str], list[tuple[int, int, int
     """The stretches of a text with what the rules find in them, as ``fit`` takes them.
 
     A phone number also gives an example without its country code, so that
-    national forms are learnt.
+    national forms are learnt. A single group of an entity's digits gives an
+    example of nothing, so that plain numbers are left alone.
     """
     known = {(s, e): KINDS.index(k) + 1 for s, e, k in reversed(rule_spans(text))}
     for run in stretches(text):
@@ -222,6 +223,8 @@ def examples_of(text: str) -> Iterator[tuple[list[str], list[tuple[int, int, int
                     break
         yield parts, found
         for i, n, kind in found:
+            for group in {g for g in _NOT_DIGIT.split(" ".join(parts[i: i + n])) if 0 < len(g) <= 6}:
+                yield [group], []
             if KINDS[kind - 1] == "phone" and n > 1:
                 yield parts[i + 1: i + n], [(0, n - 1, kind)]
 

@@ -72,10 +72,9 @@ def learn_templates(urls: DataFrame) -> DataFrame:
     merged = (counts.withColumn("level", F.size(F.split("template", "/"))).join(common, ["host", "level"])
               .select("host", "template", F.when(alike, F.col("all_labelled")).otherwise(F.col("labelled")).alias("labelled"),
                       F.when(alike, F.col("all_blocked")).otherwise(F.col("blocked")).alias("blocked")))
-    # The wider estimates: the same template on all hosts, and within that, all urls.
-    base = counts.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")), F.lit(0.0)).alias("base")).first()["base"]
+    # The wider estimate is that of the same template on all hosts; one without labels is as likely good as bad.
     anywhere = counts.groupBy("template").agg(
-        ((F.sum("blocked") + PRIOR * base) / (F.sum("labelled") + PRIOR)).alias("anywhere")).checkpoint()
+        ((F.sum("blocked") + PRIOR / 2) / (F.sum("labelled") + PRIOR)).alias("anywhere")).checkpoint()
     shares = merged.join(anywhere, "template").select(
         "host", "template", ((F.col("blocked") + PRIOR * F.col("anywhere")) / (F.col("labelled") + PRIOR)).alias("blocked_share"))
     return known.select("host", "shape", "template").join(shares, ["host", "template"]).checkpoint()
