@@ -63,16 +63,21 @@ def fit(seen: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((WIDTH, 0), np.float32))
-    unit = seen.astype(np.float32) / np.sqrt(np.maximum(1, seen.sum(axis=1, dtype=np.float32)))[:, None]
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows.astype(np.float32) / np.sqrt(np.maximum(1, rows.sum(axis=1, dtype=np.float32)))[:, None]
+
     kind = np.array([languages.index(x) for x in labels])
     turn = np.zeros(len(kind), int)
     for k in range(len(languages)):
         turn[kind == k] = np.arange((kind == k).sum())
-    marks = unit[np.lexsort((kind, turn))[:landmarks]]
+    marks = unit(seen[np.lexsort((kind, turn))[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = values > 1e-6 * values[-1]
     root = vectors[:, good] / np.sqrt(values[good])
-    mapped = (unit @ marks.T).astype(np.float64) @ root
+    # In blocks, as the vectors take four times the room as floating-point numbers.
+    alike = np.concatenate([unit(seen[at: at + 256]) @ marks.T for at in range(0, len(seen), 256)])
+    mapped = alike.astype(np.float64) @ root
     target = np.where(kind[:, None] == np.arange(len(languages)), 1.0, -1.0)
     # Each language weighs the same, however many rows it has.
     weigh = (1 / np.bincount(kind)[kind])[:, None]
@@ -100,7 +105,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_row
     chosen = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
               .select("lang", packed("text").alias("seen")).where("seen is not null").collect())
     chosen.sort(key=lambda r: (r["lang"], bytes(r["seen"])))
-    seen = np.array([np.unpackbits(np.frombuffer(r["seen"], np.uint8)) for r in chosen], np.uint8).reshape(-1, WIDTH)
+    seen = np.unpackbits(np.frombuffer(b"".join(r["seen"] for r in chosen), np.uint8)).reshape(-1, WIDTH)
     return fit(seen, [r["lang"] for r in chosen])
 
 
