@@ -442,6 +442,15 @@ def batch_distance(spark: SparkSession, root: str) -> DataFrame:
     return traverse.batch_distance(_graph(spark, root), tables.distance_requests(spark, root))
 
 
+def distance_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How many distance requests have each status and distance."""
+    return batch_distance(spark, root).groupBy("status", "distance").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def dedup_papers(spark: SparkSession, root: str) -> DataFrame:
+    return build.dedup_papers(tables.papers(spark, root))
+
+
 def batch_distance_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     out_root = out_root or scratch_path(spark, "distance-stream")

@@ -62,6 +62,14 @@ def author_dictionary(papers: DataFrame, start=0, block: int = DEFAULT_BLOCK) ->
     return number_names(first_appearances(authorships(papers)), start, block).select("id", "name")
 
 
+def dedup_papers(papers: DataFrame) -> DataFrame:
+    """The earliest delivery of each entry URL, and every row without a URL; all columns."""
+    known = papers.where(F.col("entry_id").isNotNull())
+    first = known.groupBy("entry_id").agg(F.min("seq").alias("seq"))
+    kept = known.join(first, ["entry_id", "seq"], "left_semi").dropDuplicates(["entry_id", "seq"])
+    return kept.unionByName(papers.where(F.col("entry_id").isNull()))
+
+
 def name_counts(elements: DataFrame) -> DataFrame:
     """Occurrences per name of a table of byline elements."""
     return elements.groupBy("name").agg(F.count(F.lit(1)).alias("occurrences"))
@@ -217,6 +225,11 @@ ELEMENTS_SQL_CTE = (
     "(generate_subscripts(authors, 1) - 1)::int as pos, unnest(authors) as name from papers)"
 )
 
+DEDUP_PAPERS_SQL = (
+    "select * from papers where entry_id is null union all "
+    "select * from papers where (entry_id, seq) in (select (entry_id, min(seq)) from papers where entry_id is not null group by entry_id)"
+)
+
 PAPER_IDS_SQL = "select seq, entry_id, " + PAPER_ID_SQL_EXPR + " as paper_id from papers"
 
 AUTHORSHIPS_SQL = "with " + ELEMENTS_SQL_CTE + " select seq, paper_id, pos, name from elements"

@@ -11,6 +11,7 @@ from coauthor_graph.sources import storage
 ORACLE_SQL: dict[str, str] = {
     "paper_ids": build.PAPER_IDS_SQL,
     "authorships": build.AUTHORSHIPS_SQL,
+    "dedup_papers": build.DEDUP_PAPERS_SQL,
     "author_dictionary": build.AUTHOR_DICTIONARY_SQL,
     "author_dictionary_normalized": stats.AUTHOR_DICTIONARY_NORMALIZED_SQL,
     "encode_authors": build.ENCODE_AUTHORS_SQL,
