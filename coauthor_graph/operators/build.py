@@ -66,7 +66,7 @@ def dedup_papers(papers: DataFrame) -> DataFrame:
     """The earliest delivery of each entry URL, and every row without a URL; all columns."""
     known = papers.where(F.col("entry_id").isNotNull())
     first = known.groupBy("entry_id").agg(F.min("seq").alias("seq"))
-    kept = known.join(first, ["entry_id", "seq"], "left_semi").dropDuplicates(["entry_id", "seq"])
+    kept = known.join(first, ["entry_id", "seq"], "left_semi").dropDuplicates(["entry_id", "seq"]).select(papers.columns)
     return kept.unionByName(papers.where(F.col("entry_id").isNull()))
 
 
