@@ -1,8 +1,8 @@
 """Runnable jobs: each reads the workload's tables from a folder and returns a DataFrame.
 
 Every job takes ``(spark, root)`` where ``root`` holds the Parquet tables
-``papers``, ``feed_pages``, ``saved_authors``, ``saved_collabs`` and
-``distance_requests``. Jobs with parameters accept them as keywords; when a
+``papers``, ``feed_pages``, ``saved_authors``, ``saved_collabs``,
+``deliveries`` and ``distance_requests``. Jobs with parameters accept them as keywords; when a
 parameter is left out it is chosen from the data by a fixed rule (for
 example "the author on most edge rows"), so a job means the same thing on
 any table. Jobs that write (graph builds, streams) write under a fresh
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import paper_id as paper_id_col
-from coauthor_graph.operators import build, lookup, search, stats, validate
+from coauthor_graph.operators import build, lookup, search, stats, validate, versions
 from coauthor_graph.plans import harvest, query_text, traverse
 from coauthor_graph.session import ensure_checkpoint_dir, scratch_path
 from coauthor_graph.sources import feeds, storage, tables
@@ -55,11 +55,20 @@ def top_names(papers: DataFrame, k: int) -> list[str]:
     return [r["name"] for r in stats.top_authors(papers, k).orderBy("rank").collect()]
 
 
-def first_request(requests: DataFrame) -> tuple[str, str, int]:
-    """Names and hop limit of the earliest distance request (limit 3 when NULL)."""
-    row = requests.orderBy("request_id").first()
-    depth = traverse.DEFAULT_DEPTH if row["depth_max"] is None else int(row["depth_max"])
-    return row["author1"], row["author2"], depth
+def two_hops_apart(authors: DataFrame, collabs: DataFrame) -> tuple[str | None, str | None]:
+    """Names of the author on most edge rows and of the first author, by id, who is two hops away.
+
+    Without an author at two hops, the second name is None.
+    """
+    links = stats.incidence(collabs).where("id <> other").select("id", "other")
+    hub = (links.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(authors, "id")
+           .orderBy(F.desc("n"), "id").first())
+    if hub is None:
+        return None, None
+    near = links.where(F.col("id") == hub["id"]).select(F.col("other").alias("id")).distinct()
+    far = (links.join(near, "id").select(F.col("other").alias("id")).where(F.col("id") != hub["id"])
+           .join(near, "id", "left_anti").join(authors, "id").orderBy("id").first())
+    return hub["name"], None if far is None else far["name"]
 
 
 def _graph(spark: SparkSession, root: str) -> traverse.Graph:
@@ -324,6 +333,10 @@ def search_query_text(spark: SparkSession, root: str) -> DataFrame:
     return query_text.search_query_text(tables.papers(spark, root), tables.feed_pages(spark, root))
 
 
+def search_string_papers(spark: SparkSession, root: str) -> DataFrame:
+    return query_text.search_string_papers(tables.papers(spark, root), tables.feed_pages(spark, root))
+
+
 def paper_listing(spark: SparkSession, root: str) -> DataFrame:
     return search.paper_listing(tables.papers(spark, root))
 
@@ -388,7 +401,7 @@ def bfs_tree(spark: SparkSession, root: str, sources: list[int] | None = None,
     """Default sources: the resolved first authors of all distance requests."""
     graph = _graph(spark, root)
     if sources is None:
-        names = traverse.resolve_names(graph.authors)
+        names = build.smallest_ids(graph.authors)
         req = tables.distance_requests(spark, root).select(F.col("author1").alias("name"))
         src = req.join(names, "name").select(F.col("id").alias("source")).distinct()
         return traverse.bfs_tree(graph, src, depth_max)
@@ -397,21 +410,20 @@ def bfs_tree(spark: SparkSession, root: str, sources: list[int] | None = None,
 
 def _pair(spark, root, author1, author2, depth_max):
     if author1 is None:
-        author1, author2, depth = first_request(tables.distance_requests(spark, root))
-        depth_max = depth if depth_max is None else depth_max
+        author1, author2 = two_hops_apart(tables.saved_authors(spark, root), tables.saved_collabs(spark, root))
     return author1, author2, traverse.DEFAULT_DEPTH if depth_max is None else depth_max
 
 
 def collab_distance(spark: SparkSession, root: str, author1: str | None = None, author2: str | None = None,
                     depth_max: int | None = None) -> DataFrame:
-    """Default pair: the earliest distance request."""
+    """Default pair: the author on most edge rows and the first author two hops away."""
     a1, a2, d = _pair(spark, root, author1, author2, depth_max)
     return traverse.collab_distance(_graph(spark, root), a1, a2, d)
 
 
 def collab_distance_ids(spark: SparkSession, root: str, id1: int | None = None, id2: int | None = None,
                         depth_max: int | None = None) -> DataFrame:
-    """Default pair: the ids of the earliest distance request's names."""
+    """Default pair: the author on most edge rows and the first author two hops away."""
     graph = _graph(spark, root)
     if id1 is None or id2 is None:
         a1, a2, d = _pair(spark, root, None, None, depth_max)
@@ -447,6 +459,37 @@ def distance_histogram(spark: SparkSession, root: str) -> DataFrame:
     return batch_distance(spark, root).groupBy("status", "distance").agg(F.count(F.lit(1)).alias("requests"))
 
 
+def harvest_distances(spark: SparkSession, root: str, search_query: str = search.SIX_CATEGORY_QUERY,
+                      out_root: str | None = None) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    out_root = out_root or scratch_path(spark, "harvest-distances")
+    return harvest.harvest_distances(tables.feed_pages(spark, root), tables.distance_requests(spark, root), out_root, search_query)
+
+
+def unknown_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.unknown_name_matches(tables.distance_requests(spark, root), tables.saved_authors(spark, root))
+
+
+def paper_versions(spark: SparkSession, root: str) -> DataFrame:
+    return versions.paper_versions(tables.deliveries(spark, root))
+
+
+def author_first_papers(spark: SparkSession, root: str) -> DataFrame:
+    return versions.author_first_papers(tables.saved_authors(spark, root), tables.deliveries(spark, root))
+
+
+def graph_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the refreshed dictionary and edge table, and returns the edges."""
+    ensure_checkpoint_dir(spark)
+    out_root = out_root or scratch_path(spark, "graph-refresh")
+    authors, collabs = versions.refreshed_graph(
+        tables.saved_authors(spark, root), tables.saved_collabs(spark, root), tables.deliveries(spark, root))
+    authors_path, collabs_path = storage.graph_paths(out_root, "refreshed")
+    storage.write_table(authors, authors_path, "id")
+    storage.write_table(collabs, collabs_path, "src")
+    return spark.read.parquet(collabs_path)
+
+
 def dedup_papers(spark: SparkSession, root: str) -> DataFrame:
     return build.dedup_papers(tables.papers(spark, root))
 

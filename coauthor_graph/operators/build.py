@@ -177,6 +177,11 @@ def max_id(authors: DataFrame) -> int:
     return -1 if value is None else int(value)
 
 
+def smallest_ids(authors: DataFrame) -> DataFrame:
+    """Exact name to the smallest id carrying it: ``name, id``."""
+    return authors.groupBy("name").agg(F.min("id").alias("id"))
+
+
 def extend_authors(saved: DataFrame, papers: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Saved dictionary plus the unseen names of ``papers``, numbered after the largest id."""
     start = max_id(saved) + 1
@@ -189,7 +194,7 @@ def append_collabs(saved_collabs: DataFrame, saved_authors: DataFrame, papers: D
                    block: int = DEFAULT_BLOCK) -> DataFrame:
     """Saved edges as they are, plus the edges of ``papers`` under the extended dictionary."""
     extended = extend_authors(saved_authors, papers, block)
-    new_edges = edge_list(pairs_from_ids(bylines_as_ids(papers, extended)))
+    new_edges = edge_list(pairs_from_ids(bylines_as_ids(papers, smallest_ids(extended))))
     return edge_list(saved_collabs).unionByName(new_edges)
 
 

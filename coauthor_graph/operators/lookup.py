@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coauthor_graph.functions.text import name_key
+
 
 def author_by_name(authors: DataFrame, name: str) -> DataFrame:
     """Rows whose name equals ``name`` exactly (case, spaces and Unicode form matter)."""
@@ -90,6 +92,21 @@ def named_collabs(collabs: DataFrame, authors: DataFrame) -> DataFrame:
     )
 
 
+def unknown_name_matches(requests: DataFrame, authors: DataFrame) -> DataFrame:
+    """For each requested name that no author has exactly, the authors spelled alike but for case, spaces and Unicode form.
+
+    Returns ``requested, id, name, requests``; without such an author, one row
+    with NULL ``id`` and ``name``. ``requests`` counts the rows that name it.
+    """
+    named = F.array_distinct(F.array_compact(F.array("author1", "author2")))
+    unknown = (requests.select(F.explode(named).alias("requested"))
+               .groupBy("requested").agg(F.count(F.lit(1)).alias("requests"))
+               .join(authors.select(F.col("name").alias("requested")), "requested", "left_anti"))
+    spelled = authors.select("id", "name", name_key("name").alias("key")).where("key <> ''")
+    return (unknown.withColumn("key", name_key("requested")).join(spelled, "key", "left")
+            .select("requested", "id", "name", "requests"))
+
+
 # --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
 
 # The id on most edge rows (a self-loop counts once; ties: smallest id).

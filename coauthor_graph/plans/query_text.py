@@ -5,92 +5,100 @@ Landed pages record the search text as sent, for example
 a string into a ``Column`` predicate built from :mod:`coauthor_graph.operators.search`,
 so a harvest can be compared with what the local table holds.
 
-Syntax: terms ``field:value`` joined by ``AND``, ``OR`` and ``ANDNOT``,
-applied from left to right; ``+`` separates words and ``%22`` quotes a
-phrase. Fields: ``ti`` title, ``abs`` abstract, ``au`` author, ``cat``
-category, ``all`` title or abstract. The bare word ``all`` matches every
-paper.
+Syntax: terms ``field:word`` or ``field:"some words"`` joined by ``AND``,
+``OR`` and ``ANDNOT``, applied from left to right. Fields: ``ti`` title, ``au``
+one byline name, ``cat`` category, ``all`` title or abstract. The bare word
+``all`` matches every paper. Any other string is unsupported.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+import unicodedata
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coauthor_graph.operators.search import FIELDS, search_field
-_OPERATORS = ("AND", "OR", "ANDNOT")
-
-
-def _tokens(text: str) -> list[str]:
-    """Split on ``+`` outside quotes; a quoted phrase stays one token."""
-    decoded = unquote(text)
-    out, word, quoted = [], [], False
-    for ch in decoded:
-        if ch == '"':
-            quoted = not quoted
-            word.append(ch)
-        elif (ch == "+" or ch == " ") and not quoted:
-            if word:
-                out.append("".join(word))
-                word = []
+from coauthor_graph.operators.search import search_field
+from coauthor_graph.sources.feeds import page_status
+
+_STEP = re.compile(r' (AND|OR|ANDNOT) (?:(all)|(ti|au|all|cat):(?:"([^"]+)"|([^ "()]+)))(?= |\Z)')
+
+#: Search strings evaluated in one scan of the papers; more take further scans.
+STRINGS_PER_SCAN = 64
+
+PAPER_COLUMNS = ("seq", "title", "authors", "published", "entry_id")
+
+
+def search_predicate(text: str) -> Column | None:
+    """The predicate of a raw search string; None if it is unsupported."""
+    rest, found = " AND " + unquote_plus(text), F.lit(True)
+    while rest:
+        step = _STEP.match(rest)
+        if step is None:
+            return None
+        operator, everything, field, phrase, word = step.groups()
+        words = phrase or word or ""
+        if everything:
+            term = F.lit(True)
+        elif any(unicodedata.category(c)[0] in "LN" for c in words):
+            term = search_field(field, words)
         else:
-            word.append(ch)
-    if word:
-        out.append("".join(word))
-    return out
-
-
-def _term(token: str) -> Column:
-    if token == "all":
-        return F.lit(True)
-    field, sep, value = token.partition(":")
-    if not sep or field not in FIELDS:
-        raise ValueError(f"unsupported search term: {token!r}")
-    return search_field(field, value.strip('"').replace("+", " "))
-
-
-def search_predicate(text: str) -> Column:
-    """The predicate of a raw search string."""
-    tokens = _tokens(text)
-    if not tokens:
-        return F.lit(True)
-    pred = _term(tokens[0])
-    i = 1
-    while i < len(tokens):
-        op = tokens[i]
-        if op not in _OPERATORS or i + 1 >= len(tokens):
-            raise ValueError(f"malformed search string: {text!r}")
-        rhs = _term(tokens[i + 1])
-        pred = (pred & rhs) if op == "AND" else (pred | rhs) if op == "OR" else (pred & ~rhs)
-        i += 2
-    return pred
-
-
-def search_query_hits(papers: DataFrame, queries: list[str]) -> DataFrame:
-    """Local hits of each search string: ``search_query, hits``, in one scan of the papers."""
+            return None
+        found = found & term if operator == "AND" else found | term if operator == "OR" else found & ~term
+        rest = rest[step.end():]
+    return found
+
+
+def _scans(pages: DataFrame) -> Iterator[dict[str, Column | None]]:
+    """The distinct search strings of the landed pages, with their predicates, in blocks."""
+    block = {}
+    for row in pages.select("search_query").where("search_query is not null").distinct().toLocalIterator():
+        block[row["search_query"]] = search_predicate(row["search_query"])
+        if len(block) == STRINGS_PER_SCAN:
+            yield block
+            block = {}
+    if block:
+        yield block
+
+
+def _counts(papers: DataFrame, searches: dict[str, Column | None]) -> dict[str, int | None]:
+    """Matching papers of each search string, in one scan; None for an unsupported one."""
+    counts = [F.count_if(F.lit(False) if p is None else p).alias(f"n{i}") for i, p in enumerate(searches.values())]
+    return {text: None if p is None else n for (text, p), n in zip(searches.items(), papers.agg(*counts).first())}
+
+
+def search_string_papers(papers: DataFrame, pages: DataFrame) -> DataFrame:
+    """The papers that each landed search string finds: ``search_query, status`` and the paper's columns.
+
+    ``status`` is ``hit``; a search string without papers has one row with
+    ``no_hits`` or ``unsupported`` and no paper.
+    """
     spark = papers.sparkSession
-    if not queries:
-        return spark.createDataFrame([], "search_query string, hits bigint")
-    sums = [F.sum(F.when(search_predicate(q), 1).otherwise(0)).cast("bigint").alias(f"q{i}")
-            for i, q in enumerate(queries)]
-    row = papers.agg(*sums).first()
-    return spark.createDataFrame([(q, int(row[f"q{i}"] or 0)) for i, q in enumerate(queries)],
-                                 "search_query string, hits bigint")
+    paper_types = papers.select(*PAPER_COLUMNS)
+    parts = [paper_types.where("false").select(F.lit("").alias("search_query"), F.lit("").alias("status"), "*")]
+    for searches in _scans(pages):
+        matching = F.array_compact(F.array(*[F.when(p, F.lit(text)) for text, p in searches.items() if p is not None]))
+        if any(p is not None for p in searches.values()):
+            parts.append(papers.select(F.explode(matching).alias("search_query"), F.lit("hit").alias("status"), *PAPER_COLUMNS))
+        without = [(text, "unsupported" if n is None else "no_hits") for text, n in _counts(papers, searches).items() if not n]
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in paper_types.schema.fields]
+        parts.append(spark.createDataFrame(without, "search_query string, status string").select("*", *empty))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def search_query_text(papers: DataFrame, pages: DataFrame) -> DataFrame:
     """Per landed search string: local hits next to the total the service declared.
 
-    The distinct search strings (one per harvest, a small set) are read to
-    the driver to build the predicates; the papers are scanned once.
+    ``hits`` is NULL for an unsupported string.
     """
-    from coauthor_graph.sources.feeds import page_status
-
-    queries = sorted(r[0] for r in pages.select("search_query").distinct().collect() if r[0] is not None)
-    hits = search_query_hits(papers, queries)
+    spark = papers.sparkSession
+    hits = [pair for searches in _scans(pages) for pair in _counts(papers, searches).items()]
     declared = page_status(pages).where("usable").groupBy("search_query").agg(
         F.min(F.struct("fetch_id", "declared_total")).alias("t")
     ).select("search_query", F.col("t.declared_total").alias("declared_total"))
-    return hits.join(declared, "search_query", "left").select("search_query", "hits", "declared_total")
+    return (spark.createDataFrame(hits, "search_query string, hits bigint")
+            .join(declared, "search_query", "left").select("search_query", "hits", "declared_total"))

@@ -20,7 +20,7 @@ sources at once:
   the lineage and survives executor loss.
 
 Only the size of each new level returns to the driver: it decides whether
-to stop and whether the next frontier is small enough to broadcast.
+to stop.
 
 The adjacency is hash-partitioned on ``(u, salt)`` and checkpointed once,
 so each round shuffles only the frontier. ``salt`` is 0 except for hubs,
@@ -37,23 +37,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coauthor_graph.operators.build import adjacency as adjacency_of
+from coauthor_graph.operators.build import smallest_ids
 from coauthor_graph.operators.build import vertices as vertices_of
+from coauthor_graph.operators.components import connected_components
 from coauthor_graph.session import checkpoint_counted as checkpoint_with_metrics
 from coauthor_graph.session import checkpoint_partitioned, ensure_checkpoint_dir
 
 DEFAULT_DEPTH = 3
 
-# A frontier with at most this many rows is broadcast to the adjacency scan;
-# a larger one is shuffled on ``id`` to meet the pre-partitioned adjacency.
-FRONTIER_BROADCAST_ROWS = 250_000
-
 # Authors with more co-authors than this are hubs; their adjacency rows are
-# spread over ceil(degree / ADJ_ROWS_PER_SALT) salt values, at most MAX_ADJ_SALT.
+# spread over one salt value for each so many rows. There is at most one hub
+# for each so many links, so the hub table can be broadcast.
 ADJ_ROWS_PER_SALT = 1 << 18
-MAX_ADJ_SALT = 1024
-# Most hubs salted, largest first; the hub table is broadcast, so it is
-# bounded. Vertices beyond the bound are joined unsalted and stay exact.
-MAX_HUBS = 10_000
 
 # Sources sampled for the mean-distance estimate; with this many the
 # standard error of the ratio estimate is a small fraction of the 5% bound.
@@ -97,11 +92,10 @@ def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = adjacency_of(collabs).checkpoint()
-    salts = F.least(F.ceil(F.col("degree") / F.lit(rows_per_salt)), F.lit(MAX_ADJ_SALT)).cast("int")
+    salts = F.ceil(F.col("degree") / F.lit(rows_per_salt)).cast("int")
     hubs = (
         links.groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
         .where(F.col("degree") > rows_per_salt)
-        .orderBy(F.desc("degree"), F.asc("u")).limit(MAX_HUBS)
         .select("u", salts.alias("salts"))
         .checkpoint()
     )
@@ -121,7 +115,7 @@ class Levels:
 
     levels: list[DataFrame]  # level d holds source, id, depth[, limit][, parent, path]
     sizes: list[int]  # rows per level
-    found: DataFrame | None = None  # source, target, depth for searched targets
+    found: DataFrame | None = None  # source, target, depth[, path] for searched targets
     hit_depth: int | None = None  # level of ``stop_at``, when it was reached
 
     def tree(self) -> DataFrame:
@@ -131,15 +125,12 @@ class Levels:
         return out
 
 
-def _expand(graph: Graph, frontier: DataFrame, frontier_rows: int, with_paths: bool) -> DataFrame:
+def _expand(graph: Graph, frontier: DataFrame, with_paths: bool) -> DataFrame:
     """Neighbours of the frontier: ``source, id, limit[, ppath]`` (parent path)."""
     cols = [F.col("f.source"), F.col("a.v").alias("id"), F.col("f.limit")]
     if with_paths:
         cols.append(F.col("f.path").alias("ppath"))
     adj = graph.adjacency.alias("a")
-    if frontier_rows <= FRONTIER_BROADCAST_ROWS:
-        # The adjacency is scanned where it lies; hub rows are already spread.
-        return F.broadcast(frontier).alias("f").join(adj, F.col("f.id") == F.col("a.u")).select(*cols)
     # Copy each hub row of the frontier once per salt, then meet the adjacency
     # on (id, salt), which matches its partitioning: only the frontier moves.
     hubs = F.broadcast(graph.hubs.withColumnRenamed("u", "id"))
@@ -183,7 +174,7 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
         frontier = levels[-1].where(F.col("limit").isNull() | (F.col("limit") > depth))
         if pending is not None:
             frontier = frontier.join(pending.select("source").distinct(), "source", "left_semi")
-        cands = _expand(graph, frontier, sizes[-1], with_paths)
+        cands = _expand(graph, frontier, with_paths)
         seen = levels[-1].select("source", "id")
         if prev is not None:
             seen = seen.unionByName(prev.select("source", "id"))
@@ -219,8 +210,9 @@ def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
     result = Levels(levels, sizes)
     if targets is not None:
         # Each (source, id) lies on one level only, so this is one row per reached target.
-        tree = result.tree().select("source", F.col("id").alias("target"), "depth")
-        result.found = targets.join(tree, ["source", "target"], "inner").select("source", "target", "depth")
+        tree = result.tree().withColumnRenamed("id", "target")
+        result.found = targets.join(tree, ["source", "target"]).select(
+            "source", "target", "depth", *(["path"] if with_paths else []))
     return result
 
 
@@ -245,11 +237,6 @@ def bfs_tree(graph: Graph, sources: DataFrame | list[int], depth_max: int = DEFA
     return result.tree().select("source", "id", "depth", "parent", "path")
 
 
-def resolve_names(authors: DataFrame) -> DataFrame:
-    """Exact name to the smallest id carrying it: ``name, id``."""
-    return authors.groupBy("name").agg(F.min("id").alias("id"))
-
-
 def _resolve_one(graph: Graph, name: str | None) -> int | None:
     if name is None:
         return None
@@ -276,15 +263,14 @@ class PairAnswer:
     path: list[int] | None
 
 
-def _side_step(graph: Graph, side: list[DataFrame], sizes: list[int],
-               other: DataFrame | None, other_rows: int) -> tuple[DataFrame, int, bool]:
+def _side_step(graph: Graph, side: list[DataFrame], other: DataFrame | None) -> tuple[DataFrame, int, bool]:
     """The next level of one side of a two-sided search: ``source, id, depth, limit``.
 
     When ``other`` (the other side's latest level) is given, the job that
     writes the level also reports whether the level meets it.
     """
     depth = len(side) - 1
-    cands = _expand(graph, side[-1], sizes[-1], False).select("source", "id", "limit").distinct()
+    cands = _expand(graph, side[-1], False).select("source", "id", "limit").distinct()
     seen = side[-1].select("source", "id")
     if depth > 0:
         seen = seen.unionByName(side[-2].select("source", "id"))
@@ -294,7 +280,6 @@ def _side_step(graph: Graph, side: list[DataFrame], sizes: list[int],
         level, n = checkpoint_counted(new)
         return level, n, False
     marks = other.select("id", F.lit(1).alias("_meet"))
-    marks = F.broadcast(marks) if other_rows <= FRONTIER_BROADCAST_ROWS else marks
     flagged = new.join(marks, "id", "left")
     meet = F.max(F.coalesce(F.col("_meet"), F.lit(0))).alias("meet")
     level, metrics = checkpoint_with_metrics(flagged, meet)
@@ -323,17 +308,17 @@ def two_sided_distance(graph: Graph, id1: int, id2: int, depth_max: int = DEFAUL
     fsz, bsz = [1], [1]
     while len(fwd) + len(bwd) - 2 < depth_max and fsz[-1] > 0 and bsz[-1] > 0:
         if fsz[-1] <= bsz[-1]:
-            level, n, met = _side_step(graph, fwd, fsz, bwd[-1], bsz[-1])
+            level, n, met = _side_step(graph, fwd, bwd[-1])
             fwd.append(level)
             fsz.append(n)
         else:
-            level, n, met = _side_step(graph, bwd, bsz, fwd[-1], fsz[-1])
+            level, n, met = _side_step(graph, bwd, fwd[-1])
             bwd.append(level)
             bsz.append(n)
         if met:
             return PairAnswer(id1, id2, depth_max, len(fwd) + len(bwd) - 2, STATUS_FOUND, None)
     while len(fwd) - 1 < depth_max and fsz[-1] > 0:
-        level, n, _ = _side_step(graph, fwd, fsz, None, 0)
+        level, n, _ = _side_step(graph, fwd, None)
         fwd.append(level)
         fsz.append(n)
     reached = len(fwd) - 1 if fsz[-1] > 0 else len(fwd) - 2
@@ -409,26 +394,31 @@ def collab_path(graph: Graph, author1: str, author2: str, depth_max: int = DEFAU
 def hop_evidence(graph: Graph, path: list[int] | None) -> DataFrame:
     """Every edge row behind each hop of a chain: ``hop, from_id, to_id, author_1, author_2, title, paper_id``.
 
-    The hop table has at most ``depth_max`` rows, a proven bound, so it is
-    broadcast and the edge rows are filtered map side.
+    The hop table has at most ``depth_max`` rows, so it is broadcast and the
+    edge rows are filtered map side.
     """
     spark = graph.spark
     hops = [(h, int(path[h - 1]), int(path[h])) for h in range(1, len(path or []))]
-    hop_df = spark.createDataFrame(hops, "hop int, from_id bigint, to_id bigint").select(
-        "hop", "from_id", "to_id",
-        F.least("from_id", "to_id").alias("lo"), F.greatest("from_id", "to_id").alias("hi"),
-    )
+    return edges_of_hops(graph, F.broadcast(spark.createDataFrame(hops, "hop int, from_id bigint, to_id bigint")))
+
+
+def edges_of_hops(graph: Graph, hops: DataFrame) -> DataFrame:
+    """The columns of ``hops`` (``from_id, to_id`` among them) with every edge row between the two ids.
+
+    Adds ``author_1, author_2, title, paper_id``, the names in stored order.
+    """
+    ends = hops.withColumns({"lo": F.least("from_id", "to_id"), "hi": F.greatest("from_id", "to_id")})
     edges = graph.collabs.select(
         "src", "dest", "paper_id", "title",
         F.least("src", "dest").alias("lo"), F.greatest("src", "dest").alias("hi"),
     )
-    joined = edges.join(F.broadcast(hop_df), ["lo", "hi"], "inner")
+    joined = edges.join(ends, ["lo", "hi"])
     names = graph.authors.select("id", "name")
     a1 = names.select(F.col("id").alias("src"), F.col("name").alias("author_1"))
     a2 = names.select(F.col("id").alias("dest"), F.col("name").alias("author_2"))
     return (
         joined.join(a1, "src", "left").join(a2, "dest", "left")
-        .select("hop", "from_id", "to_id", "author_1", "author_2", "title", "paper_id")
+        .select(*hops.columns, "author_1", "author_2", "title", "paper_id")
     )
 
 
@@ -459,14 +449,16 @@ def distance_report(graph: Graph, author1: str, author2: str, depth_max: int = D
     )
 
 
-def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAULT_DEPTH) -> DataFrame:
+def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAULT_DEPTH,
+                   with_paths: bool = False) -> DataFrame:
     """Distance and status for every row of ``request_id, author1, author2, depth_max``.
 
     One multi-source search serves all requests: each distinct first author
     is a source searched to the deepest limit asked of it, and a source
     retires as soon as all of its requested second authors are reached.
+    ``with_paths`` adds ``path``: the ids of the chosen chain, NULL unless found.
     """
-    names = resolve_names(graph.authors)
+    names = smallest_ids(graph.authors)
     n1 = names.select(F.col("name").alias("author1"), F.col("id").alias("id1"))
     n2 = names.select(F.col("name").alias("author2"), F.col("id").alias("id2"))
     req = (
@@ -481,9 +473,10 @@ def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAU
     targets = known.where(F.col("id1") != F.col("id2")).select(
         F.col("id1").alias("source"), F.col("id2").alias("target")
     ).distinct()
-    result = bfs(graph, seeds, targets=targets)
+    result = bfs(graph, seeds, with_paths=with_paths, targets=targets)
     found = result.found.select(
-        F.col("source").alias("id1"), F.col("target").alias("id2"), F.col("depth").alias("hit_depth")
+        F.col("source").alias("id1"), F.col("target").alias("id2"), F.col("depth").alias("hit_depth"),
+        *(["path"] if with_paths else []),
     )
     reach = result.tree().groupBy(F.col("source").alias("id1")).agg(F.max("depth").alias("reached"))
     joined = req.join(found, ["id1", "id2"], "left").join(reach, "id1", "left")
@@ -502,6 +495,7 @@ def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAU
     return joined.select(
         "request_id", "author1", "author2", "depth_max",
         distance.cast("int").alias("distance"), status.alias("status"),
+        *([F.when(same, F.array("id1")).when(within, F.col("path")).alias("path")] if with_paths else []),
     )
 
 
@@ -514,60 +508,16 @@ def level_sizes(graph: Graph, source: int) -> DataFrame:
     return spark.createDataFrame(rows, "depth int, authors bigint")
 
 
-def _star_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One large-star then one small-star round over undirected ``a, b`` edges."""
-    sym = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    sym = sym.where(F.col("a") != F.col("b")).distinct()
-    low = sym.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    large = (
-        sym.where(F.col("b") > F.col("a")).join(low, "a")
-        .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    )
-    # Small star: every vertex attaches itself and its smaller neighbours to the smallest of them.
-    oriented = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(
-        F.col("a") != F.col("b")).distinct()
-    low2 = oriented.groupBy("a").agg(F.min("b").alias("m"))
-    small = (
-        oriented.join(low2, "a").select(F.col("b").alias("a"), "m")
-        .unionByName(low2.select("a", "m"))
-        .where(F.col("a") != F.col("m"))
-        .select("a", F.col("m").alias("b"))
-        .distinct()
-    )
-    return large, small
-
-
-def components(graph: Graph, max_rounds: int = 64) -> DataFrame:
-    """Connected components by alternating large-star and small-star rounds.
+def collab_components(graph: Graph) -> DataFrame:
+    """Per vertex: ``id, component`` (smallest id of its component) and ``size``.
 
-    Each round is two aggregations; the rounds stop when the edges form a
-    forest of stars, each centred on its component's smallest id, which
-    takes O(log^2 n) rounds at worst. Returns ``id, component``.
+    The last join reads checkpointed tables on both sides, so adaptive
+    execution can split a component that holds most vertices.
     """
-    edges = graph.adjacency.where(F.col("u") < F.col("v")).select(F.col("u").alias("a"), F.col("v").alias("b"))
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        _, small = _star_edges(edges)
-        small = small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-        many_parents = small.groupBy("a").agg(F.count_distinct("b").alias("n")).where(F.col("n") > 1)
-        centres_as_children = small.select("a").join(small.select(F.col("b").alias("a")), "a", "left_semi")
-        edges = small
-        if many_parents.select("a").unionByName(centres_as_children.select("a")).isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    star = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return (
-        graph.vertices.join(star, "id", "left")
-        .select("id", F.coalesce("component", "id").alias("component"))
-    )
-
-
-def collab_components(graph: Graph) -> DataFrame:
-    """Per vertex: ``id, component`` (smallest id of its component) and ``size``."""
-    comp = components(graph).checkpoint()
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select("id", "component", F.col("size").cast("bigint"))
+    roots = connected_components(graph.adjacency.where("u < v"), "u", "v")
+    members = graph.vertices.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root")).checkpoint()
+    groups = members.groupBy("root").agg(F.min("id").alias("component"), F.count(F.lit(1)).alias("size")).checkpoint()
+    return members.join(groups, "root").select("id", "component", "size")
 
 
 def approx_mean_distance(graph: Graph, sample: int = MEAN_DISTANCE_SOURCES, seed: int = 17) -> DataFrame:

@@ -65,6 +65,13 @@ def saved_collabs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Log of the papers delivered for the saved graph, with their later versions."""
+    return read_table(spark, root, "deliveries").select(
+        F.col("seq").cast("bigint"), "entry_id", "title", "updated", "authors"
+    )
+
+
 def distance_requests(spark: SparkSession, root: str) -> DataFrame:
     """Author pairs users asked the collaboration distance for."""
     return read_table(spark, root, "distance_requests").select(

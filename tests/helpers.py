@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("papers", "feed_pages", "saved_authors", "saved_collabs", "distance_requests")
+TABLES = ("papers", "feed_pages", "saved_authors", "saved_collabs", "deliveries", "distance_requests")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -169,14 +169,13 @@ def test_adjacency_keeps_its_partitioning(graph):
     assert "hashpartitioning(u" in plan.outputPartitioning().toString()
 
 
-def test_salted_hubs_and_shuffled_frontier_give_the_same_tree(spark, sf001, graph, monkeypatch):
+def test_salted_hubs_give_the_same_tree(spark, sf001, graph):
     salted = traverse.prepare_graph(tables.saved_authors(spark, sf001), tables.saved_collabs(spark, sf001),
                                     rows_per_salt=5)
     assert salted.hubs.count() > 0
     assert salted.adjacency.select("u", "v").exceptAll(graph.adjacency.select("u", "v")).isEmpty()
     sources = [r.u for r in salted.hubs.orderBy("u").limit(2).collect()]
     want = sorted(map(tuple, traverse.bfs_tree(graph, sources, 3).collect()))
-    monkeypatch.setattr(traverse, "FRONTIER_BROADCAST_ROWS", -1)
     got = sorted(map(tuple, traverse.bfs_tree(salted, sources, 3).collect()))
     assert got == want
 
