@@ -86,10 +86,11 @@ def fit(seen: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Fit on about ``train_rows`` rows of each language, chosen by a hash of their text.
+    """Fit on at most about ``train_rows`` different texts of each language, chosen by a hash of the text.
 
-    Rows with a null label or without a letter are left out. The presence
-    vectors are made where the texts are; only they come to the driver.
+    Rows with a null label or without a letter are left out, and copies of a
+    text count once, however many there are. The presence vectors are made
+    where the texts are; only they come to the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
     # One row for each language, as the model itself has one column for each.
@@ -102,7 +103,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_row
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.packbits(presence(t)).tobytes() if has_letter(t) else None)
 
-    chosen = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = (rows.withColumn("key", F.xxhash64("text")).where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003)
+              .groupBy("lang", "key").agg(F.any_value("text").alias("text"))
               .select("lang", packed("text").alias("seen")).where("seen is not null").collect())
     chosen.sort(key=lambda r: (r["lang"], bytes(r["seen"])))
     seen = np.unpackbits(np.frombuffer(b"".join(r["seen"] for r in chosen), np.uint8)).reshape(-1, WIDTH)

@@ -167,6 +167,14 @@ def test_languages_of_unseen_texts(spark, odd, none):
     assert language.with_language(odd, language.train(none)).where("language.lang <> 'und'").count() == 0
 
 
+def test_copies_count_once_in_language_training(spark, monkeypatch):
+    rows = spark.createDataFrame([("the same text", "en")] * 500 + [("ein anderer", "de")], "text string, lang string")
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda presence, labels: seen.append((len(presence), labels)))
+    language.train(rows)
+    assert seen == [(2, ["de", "en"])]
+
+
 def test_language_model_is_a_distribution(spark, odd, none):
     rng = random.Random(7)
     model = language_model.train(spark.createDataFrame([(words(rng, 20),) for _ in range(50)], "text string"))
