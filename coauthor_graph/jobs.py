@@ -193,9 +193,8 @@ def harvest_progress_stream(spark: SparkSession, root: str, request: int = -1,
                             out_root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
     out_root = out_root or scratch_path(spark, "progress-stream")
-    rows_root = streams.harvest_progress_stream(_page_stream(spark, root), out_root,
-                                                os.path.join(out_root, "_checkpoint"), request)
-    return streams.read_batches(spark, rows_root, streams.PROGRESS_SCHEMA)
+    streams.harvest_progress_stream(_page_stream(spark, root), out_root, os.path.join(out_root, "_checkpoint"), request)
+    return streams.read_progress(spark, out_root, request)
 
 
 # --- saved graph: storage, lookups, statistics -------------------------------------------

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from coauthor_graph import jobs
 from coauthor_graph.plans import harvest
 from coauthor_graph.sources import feeds, tables
+from coauthor_graph.streaming import jobs as streams
 from tests.helpers import assert_same, rows_of
 
 # Made-up pages for the test.
@@ -45,6 +47,25 @@ def test_target_is_missing_without_a_usable_page(spark):
     assert row["target"] is None and row["met"] is None
 
 
+@pytest.mark.parametrize(("body", "reason"), [
+    ("<html><p>Busy</p></html>", "not_feed"), ("<html></html> and more", "not_xml"), ("<feed></feed>", "not_feed"), (page()[:-9], "not_xml"),
+    (page() + "more", "not_xml"), ("", "not_xml"), (None, "not_xml"), (page().replace(">9<", ">many<"), None)])
+def test_reasons_of_unusable_pages(spark, body, reason):
+    assert feeds.page_status(pages(spark, [(0, body)])).first()["reason"] == reason
+
+
+@pytest.mark.parametrize("request_size", [-1, 1])
+def test_streamed_progress_knows_targets_found_later(spark, tmp_path, request_size):
+    landed = pages(spark, [(0, "<html>"), (0, page(("1", "2")))])
+    out, folder = str(tmp_path / "out"), str(tmp_path / "landing")
+    for fetch_id in (0, 1):  # the broken page is a batch of its own
+        landed.where(F.col("fetch_id") == fetch_id).write.mode("append").parquet(folder)
+        streams.harvest_progress_stream(streams.file_stream(spark, folder, landed.schema), out, str(tmp_path / "progress"), request_size)
+    want = harvest.harvest_progress(landed, request_size)
+    assert want.where("target is null").count() == 0
+    assert_same(rows_of(streams.read_progress(spark, out, request_size).select(want.columns)), rows_of(want))
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
     for name in ("feed_pages", "distance_requests", "saved_authors", "saved_collabs"):
         spark.read.parquet(tables.table_path(sf0001, name)).repartition(3).write.parquet(tables.table_path(str(tmp_path), name))
