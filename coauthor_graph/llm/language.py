@@ -16,9 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coauthor_graph.llm.tables import text_slices
+
 UNDETERMINED = "und"
 #: n-grams are hashed to this many positions.
 WIDTH = 1 << 15
@@ -105,8 +108,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_row
 
     chosen = (rows.withColumn("key", F.xxhash64("text")).where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003)
               .groupBy("lang", "key").agg(F.any_value("text").alias("text"))
-              .select("lang", packed("text").alias("seen")).where("seen is not null").collect())
-    chosen.sort(key=lambda r: (r["lang"], bytes(r["seen"])))
+              .select("lang", packed("text").alias("seen")).collect())
+    chosen = sorted((r for r in chosen if r["seen"]), key=lambda r: (r["lang"], bytes(r["seen"])))
     seen = np.unpackbits(np.frombuffer(b"".join(r["seen"] for r in chosen), np.uint8)).reshape(-1, WIDTH)
     return fit(seen, [r["lang"] for r in chosen])
 
@@ -121,17 +124,19 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", out
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = shared.value
-        for texts in batches:
+        for texts in text_slices(batches):
             lang, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             good = np.flatnonzero([has_letter(t) for t in texts]) if own.languages else np.empty(0, int)
             for at in range(0, len(good), 64):
                 block = good[at: at + 64]
-                got = own.scores([texts.iloc[i] for i in block])
+                got = own.scores([texts[i] for i in block])
                 lang[block] = np.array(own.languages, object)[got.argmax(axis=1)]
                 score[block] = np.clip((got.max(axis=1) + 1) / 2, 0, 1)
-            yield pd.DataFrame({"lang": lang, "score": score})
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score)], ["lang", "score"])
 
+    # A filter on the result would otherwise be moved below it, and every text scored twice.
+    identify = identify.asNondeterministic()
     return docs.withColumn(out, identify(F.col(text)))

@@ -25,10 +25,12 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from coauthor_graph.llm.tables import text_slices
 from coauthor_graph.operators.components import connected_components
 from coauthor_graph.session import checkpoint_counted, ensure_checkpoint_dir
 
@@ -65,11 +67,10 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def with_fingerprint(docs: DataFrame, text: str = "text", out: str = "fingerprint", shingle: int = 3) -> DataFrame:
     """Add the fingerprint of ``text`` as a bigint (the 64 bits read as a signed number)."""
 
-    @F.pandas_udf("bigint")
-    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
-            yield pd.Series(prints.view(np.int64))
+    @F.arrow_udf("bigint")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            yield pa.array(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
     return docs.withColumn(out, simhash(F.col(text)))
 

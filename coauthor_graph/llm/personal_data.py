@@ -17,9 +17,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coauthor_graph.llm.tables import text_slices
+
 KINDS = ("email", "ip", "card", "phone")
 #: Words that one entity can span.
 ENTITY_WORDS = 5
@@ -256,12 +259,13 @@ def with_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text",
     ``out`` is replaced.
     """
 
-    @F.pandas_udf("base string, spans string")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("base string, spans string")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(weights)
-        for texts in batches:
+        for texts in text_slices(batches):
             both = [finder.spans(t or "") for t in texts]
-            yield pd.DataFrame({"base": [_written(b) for b, _ in both], "spans": [_written(b + a) for b, a in both]})
+            base, spans = [_written(b) for b, _ in both], [_written(b + a) for b, a in both]
+            yield pa.StructArray.from_arrays([pa.array(base, pa.string()), pa.array(spans, pa.string())], ["base", "spans"])
 
     return docs.withColumn(out, find(F.col(text)))
 
@@ -279,10 +283,10 @@ def masked(text: str, spans: list[Span]) -> str:
 def mask_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """Replace all personal data in ``text``; null texts stay null, other columns stay as they are."""
 
-    @F.pandas_udf("string")
-    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Finder(weights)
-        for texts in batches:
-            yield pd.Series([None if t is None else masked(t, sum(finder.spans(t), [])) for t in texts], dtype=object)
+        for texts in text_slices(batches):
+            yield pa.array([None if t is None else masked(t, sum(finder.spans(t), [])) for t in texts], pa.string())
 
     return docs.withColumn(text, mask(F.col(text)))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +36,14 @@ def portions(texts: list[str | None], characters: int = 1 << 22) -> Iterator[lis
             start, size = i + 1, 0
     if start < len(texts):
         yield texts[start:]
+
+
+def text_slices(batches: Iterator[pa.Array], size: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts of Arrow batches in lists of about ``size`` bytes, so that few are Python strings at once."""
+    for texts in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        start = 0
+        while start < len(texts):
+            stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)) + 1
+            yield texts.slice(start, stop - start).to_pylist()
+            start = min(stop, len(texts))

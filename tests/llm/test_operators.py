@@ -6,12 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from coauthor_graph.llm import (language, language_model, near_duplicates, packing, personal_data, pieces, sharding, simhash,
-                                url_filter, vector_search)
+                                tables, url_filter, vector_search)
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard string, fingerprint string"
 # Made-up texts: null, empty, blank, repeated, without letters, and one very long.
@@ -204,3 +205,15 @@ def test_vector_search_matches_all_scores(spark):
         want += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
     assert got == sorted(want)
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_texts_come_in_slices_of_bounded_size():
+    texts = [None, "", "x" * 50, "yy", "é" * 3, None]
+    slices = list(tables.text_slices(iter([pa.array(texts), pa.array([], pa.string()), pa.array(texts[2:]).slice(1)]), size=10))
+    assert slices == [[None, "", "x" * 50], ["yy", "é" * 3], [None], ["yy", "é" * 3], [None]]
+
+
+def test_filtering_by_language_scores_each_text_once(odd):
+    found = language.with_language(odd, language.LanguageModel([], np.zeros((language.WIDTH, 0), np.float32)))
+    plan = found.where("language.lang <> 'und'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
