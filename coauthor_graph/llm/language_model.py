@@ -19,7 +19,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -207,8 +207,12 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
         folder.save(f"counts-{key[0]}", _small(counts))
         return pd.DataFrame({"shard": [key[0]], "words": [len(keys)], "tokens": [counts.sum()]})
 
+    def by_shard(counts: DataFrame) -> GroupedData:
+        """The counts of each shard, in a task of its own, so that no task gathers more as the corpus grows."""
+        return counts.repartitionById((1 << bits) + 1, F.col("shard")).groupBy("shard")
+
     words = texts.mapInPandas(counted(lambda t: tokens(t)[0], word_shard), _COUNTS)
-    sizes = {r["shard"]: r for r in words.groupBy("shard").applyInPandas(save_words, "shard int, words bigint, tokens bigint").collect()}
+    sizes = {r["shard"]: r for r in by_shard(words).applyInPandas(save_words, "shard int, words bigint, tokens bigint").collect()}
     for s in range(1 << bits):
         if s not in sizes:
             folder.save(f"words-{s}", np.empty(0, np.uint64))
@@ -249,8 +253,8 @@ def train(docs: DataFrame, text: str = "text") -> BigramModel:
         often = np.bincount(np.minimum(5, facts[:, 0]), minlength=6)
         return pd.DataFrame({"shard": [s], "often": [[*often[1:5].tolist(), int((facts[:, 0] >= 3).sum())]], "pairs": [facts[:, 0].sum()]})
 
-    pairs = texts.mapInPandas(counted(text_pairs, pair_shard), _COUNTS).groupBy("shard").applyInPandas(save_pairs, _COUNTS)
-    found = pairs.groupBy("shard").applyInPandas(save_facts, "shard int, often array<bigint>, pairs bigint").collect()
+    pairs = texts.mapInPandas(counted(text_pairs, pair_shard), _COUNTS)
+    found = by_shard(by_shard(pairs).applyInPandas(save_pairs, _COUNTS)).applyInPandas(save_facts, "shard int, often array<bigint>, pairs bigint").collect()
     for s in range(1 << bits):
         if not (folder.place[0].get_file_info(f"{folder.place[1]}/pairs-{s}.npy").size or 0):
             folder.save(f"pairs-{s}", np.empty(0, np.uint64))
