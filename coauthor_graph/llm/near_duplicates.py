@@ -256,7 +256,7 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # A null id sorts last, so that it stays only where its group has no other.
     pick = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     kept = (groups.groupBy(F.coalesce("component_id", "fingerprint").alias("g"), F.col("component_id").isNull().alias("n"))
-            .agg(F.min(pick).alias("k")).select(F.col("k.doc_id").alias("_kept_id"), F.col("k.text_key").alias("_kept_key")))
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce(text, F.lit(""))))
-    same = keyed[doc_id].eqNullSafe(kept["_kept_id"]) & (keyed["_text_key"] == kept["_kept_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates([doc_id, "_text_key"]).drop("_text_key")
+            .agg(F.min(pick).alias("_kept")).select("_kept"))
+    # One key without nulls serves the join and the removal of repeats, so that the texts are shuffled once.
+    key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"))
+    return docs.withColumn("_kept", key).join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
