@@ -9,21 +9,24 @@ padded, occurs in it. There is no stemming. An author term must match
 within one byline name. Categories match exactly. A NULL field never
 matches, so ``ANDNOT`` keeps a row whose excluded field is NULL.
 
-Hits are ordered by ``seq``, the arrival order; paging numbers the hits
-with the blocked numbering of :mod:`coauthor_graph.operators.numbering`,
-so no page request pulls the whole hit list into one task.
+Hits are ordered by ``seq``, the arrival order. A page request counts the hits
+by blocks of ``seq`` and ranks only those blocks that hold the page, so it never
+sorts or moves the whole hit list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import any_name_matches, text_matches
 from coauthor_graph.operators.numbering import number_rows
 
+# A page request counts hits in blocks of 2 ** this many ``seq`` values.
+PAGE_BLOCK_BITS = 14
+
 # The six statistics categories whose union defines the main dataset.
 SIX_CATEGORIES = ("stat.ML", "stat.AP", "stat.CO", "stat.ME", "stat.OT", "stat.TH")
 
@@ -101,27 +104,36 @@ def search_count(papers: DataFrame, predicate: Column) -> DataFrame:
     return papers.where(predicate).agg(F.count(F.lit(1)).alias("hits"))
 
 
-def ranked_hits(papers: DataFrame, predicate: Column | None) -> DataFrame:
-    """Hits with ``rank``, the 0-based position in ``seq`` order."""
+def _page_and_total(papers: DataFrame, predicate: Column | None, start: int, max_results: int) -> tuple[DataFrame, int]:
+    """One page of hits with their ``rank``, and the number of all hits.
+
+    A first scan counts the hits in blocks of ``seq``. The page then reads and
+    ranks only the few blocks that hold it; the ``seq`` range reaches the file scan.
+    """
     hits = papers if predicate is None else papers.where(predicate)
-    return number_rows(hits, ["seq"], "rank")
+    blocks = hits.groupBy(F.shiftright("seq", PAGE_BLOCK_BITS).alias("block")).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy(F.asc_nulls_last("block")).rowsBetween(Window.unboundedPreceding, -1)
+    placed = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    holds = F.col("block").isNotNull() & (F.col("before") < start + max_results) & (F.col("before") + F.col("n") > start)
+    at = placed.agg(F.sum("n").alias("hits"), F.min(F.when(holds, F.col("block"))).alias("first"),
+                    F.max(F.when(holds, F.col("block"))).alias("last"), F.min(F.when(holds, F.col("before"))).alias("before")).first()
+    if at["first"] is None:
+        return hits.where(F.lit(False)).withColumn("rank", F.lit(0).cast("bigint")), at["hits"] or 0
+    near = hits.where(F.col("seq").between(at["first"] << PAGE_BLOCK_BITS, ((at["last"] + 1) << PAGE_BLOCK_BITS) - 1))
+    ranked = number_rows(near, ["seq"], "rank", at["before"])
+    return ranked.where((F.col("rank") >= start) & (F.col("rank") < start + max_results)), at["hits"]
 
 
 def search_page(papers: DataFrame, predicate: Column | None, start: int = 0,
                 max_results: int = 10) -> DataFrame:
     """Hits with ``start <= rank < start + max_results``, in stable arrival order."""
-    ranked = ranked_hits(papers, predicate)
-    return ranked.where((F.col("rank") >= start) & (F.col("rank") < start + max_results))
+    return _page_and_total(papers, predicate, start, max_results)[0]
 
 
 def search_listing(papers: DataFrame, predicate: Column, start: int = 0,
                    max_results: int = 2) -> DataFrame:
-    """One page of hits with the total of all hits on every row.
-
-    The total is one scalar, fetched with a single aggregate.
-    """
-    total = search_count(papers, predicate).first()["hits"]
-    page = search_page(papers, predicate, start, max_results)
+    """One page of hits with the total of all hits on every row."""
+    page, total = _page_and_total(papers, predicate, start, max_results)
     return page.select(
         F.lit(total).cast("bigint").alias("total_hits"), "rank", "title", "authors", "published", "entry_id"
     )

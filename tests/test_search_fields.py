@@ -58,3 +58,13 @@ def test_raw_search_strings_use_the_same_predicates(papers):
 def test_unknown_field_is_refused():
     with pytest.raises(ValueError):
         search.search_field("xx", "graph")
+
+
+@pytest.mark.parametrize("start, size", [(0, 3), (2, 5), (7, 40), (13, 1), (14, 5), (0, 0)])
+def test_pages_over_several_blocks(spark, monkeypatch, start, size):
+    monkeypatch.setattr(search, "PAGE_BLOCK_BITS", 3)
+    kept = [-9, -1, 0, 3, 7, 8, 9, 30, 31, 32, 500, 1 << 40, (1 << 40) + 1, (1 << 62) + 5]
+    rows = [(s, "graph") for s in kept] + [(s + 1, "tree") for s in (0, 9, 500)] + [(None, "graph")]
+    papers = spark.createDataFrame(rows, "seq bigint, title string")
+    got = search.search_page(papers, search.title_has("graph"), start, size).orderBy("rank").collect()
+    assert [(r.rank, r.seq) for r in got] == list(enumerate(kept))[start: start + size]
