@@ -4,7 +4,8 @@ Like vectors are put in one range, and a range is cut into blocks of rows. For
 each block the largest and smallest value of every component is known, and with
 them a bound on the score that any of its rows can reach for a query. A query
 visits the blocks by falling bound and stops where the bound is below its
-k-th best score so far. Whole ranges are left out in the same way.
+k-th best score so far. Whole ranges are left out in the same way. A range with
+too many rows for one task, such as copies of one vector, is split.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,22 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, row
     return q, i, s
 
 
+def split_ranges(placed: DataFrame, range_rows: int) -> DataFrame:
+    """Split every ``range`` of more than ``range_rows`` rows into ranges of at most so many.
+
+    ``nth`` numbers the rows of a range from 0 within each ``task``. Only the
+    counts are shuffled, unless there are very many ranges to split.
+    """
+    whole = Window.partitionBy("range")
+    earlier = whole.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("range", "task").agg(F.count(F.lit(1)).alias("n"))
+              .select("range", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("total"))
+              .where(F.col("total") > range_rows).drop("total").checkpoint())
+    piece = F.coalesce(F.floor((F.col("before") + F.col("nth")) / range_rows), F.lit(0))
+    return (placed.join(before, ["range", "task"], "left")
+            .select("id", "v", "asks", (F.shiftleft("range", 32) + piece).alias("range")))
+
+
 def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "vec_id", vector: str = "vector",
           range_rows: int = RANGE_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row with ``is_query``, the ``k`` other rows of largest inner product.
@@ -95,15 +113,17 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "ve
     width = max(1, width or 1)
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toPandas()["v"]
     marks = matrix(drawn, width)[: max(1, math.ceil(n / range_rows))]
-    parts, query_parts = max(1, math.ceil(n / range_rows / max(1, len(marks)))), max(1, math.ceil(asking / query_rows))
+    query_parts = max(1, math.ceil(asking / query_rows))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(len(marks), np.int64)
         for b in batches:
             if len(b):
-                own = _dot(matrix(b["v"], width), marks.T).argmax(axis=1) if len(marks) else np.zeros(len(b), np.int64)
-                yield b.assign(range=own * parts + b["id"].to_numpy() % parts)
+                own = _dot(matrix(b["v"], width), marks.T).argmax(axis=1)
+                yield b.assign(range=own, task=task, nth=seen[own] + pd.Series(own).groupby(own).cumcount().to_numpy())
+                seen += np.bincount(own, minlength=len(seen))
 
-    placed = rows.mapInPandas(place, "id bigint, v array<bigint>, asks boolean, range bigint").checkpoint()
+    placed = split_ranges(rows.mapInPandas(place, "id bigint, v array<bigint>, asks boolean, range bigint, task int, nth bigint").checkpoint(), range_rows)
     queries = placed.where("asks").dropDuplicates(["id"]).select("id", "v", "range", F.pmod(F.xxhash64("id"), F.lit(query_parts)).alias("part"))
     # New names, as both sides of the later cogroup come from one table.
     stored = placed.select(F.col("id").alias("row_id"), F.col("v").alias("row"), F.col("range").alias("row_range"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(query_parts - 1).cast("bigint"))).alias("row_part"))

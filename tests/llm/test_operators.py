@@ -207,6 +207,21 @@ def test_vector_search_matches_all_scores(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_vector_are_searched_in_parts(spark, monkeypatch):
+    search = vector_search.best_rows
+
+    def bounded(queries, query_ids, floor, rows, ids, k):
+        assert len(rows) <= 50
+        return search(queries, query_ids, floor, rows, ids, k)
+
+    monkeypatch.setattr(vector_search, "best_rows", bounded)
+    table = spark.createDataFrame([(i, [3, 4] if i % 3 else [i % 7, -i % 5]) for i in range(400)], "vec_id bigint, vector array<bigint>")
+    got = vector_search.top_k(table, F.col("vec_id") == 1, k=300, range_rows=50).toPandas()
+    rows = {r["vec_id"]: r["vector"] for r in table.collect()}
+    best = sorted((-(3 * a + 4 * b), i) for i, (a, b) in rows.items() if i != 1)[:300]
+    assert [*zip(-got.sort_values("rank")["score"], got.sort_values("rank")["vec_id"])] == best
+
+
 def test_texts_come_in_slices_of_bounded_size():
     texts = [None, "", "x" * 50, "yy", "é" * 3, None]
     slices = list(tables.text_slices(iter([pa.array(texts), pa.array([], pa.string()), pa.array(texts[2:]).slice(1)]), size=10))
