@@ -90,6 +90,22 @@ def test_packing_keeps_all_tokens_within_the_budget(odd, none):
     assert packing.pack(none).count() == 0
 
 
+def test_packed_pieces_hold_their_own_text(spark, odd):
+    # Made-up texts; some end where a piece does, and ids are repeated and null.
+    texts = [*ODD, ODD[4], "no id", "x" * 63, "y" * 64, "\r\n\u0085\u2028" * 40]
+    docs = odd.select("doc_id", "text").union(spark.createDataFrame([(1, t) for t in texts[-3:]], "doc_id bigint, text string"))
+    got = packing.pack(docs, context=64, batch_tokens=256, buckets=4).toPandas()
+    last = got["n_tokens"] - got["content"].map(len)
+    assert set(last) == {0, 1} and last.sum() == len(texts)
+    whole = {i: b"".join(g.sort_values("piece")["content"]) for i, g in got[got["doc_id"] != 1].groupby("doc_id")}
+    assert whole[7].decode() == ODD[7] and whole[8].decode() == ODD[8]
+    assert sorted(b"".join(got["content"])) == sorted("".join(t or "" for t in texts).encode())
+    ids = spark.createDataFrame([(1, [*range(10)]), (1, []), (2, None), (None, [7] * 4)], "doc_id bigint, ids array<int>")
+    cut = packing.pack(ids, tokens=F.col("ids"), context=4, batch_tokens=8).collect()
+    assert sorted(r["content"] for r in cut) == [[0, 1, 2, 3], [4, 5, 6, 7], [7] * 4, [8, 9]]
+    assert all(len(r["content"]) == r["n_tokens"] for r in cut)
+
+
 def test_buckets_have_the_least_padding():
     from itertools import combinations
 
