@@ -97,7 +97,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_row
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
     # One row for each language, as the model itself has one column for each.
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return fit(np.empty((0, WIDTH), np.uint8), [])
     share = F.create_map(*[F.lit(x) for lang_, n in sizes.items() for x in (lang_, min(1.0, train_rows / n))])[F.col("lang")]

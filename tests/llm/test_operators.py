@@ -192,6 +192,14 @@ def test_copies_count_once_in_language_training(spark, monkeypatch):
     assert seen == [(2, ["de", "en"])]
 
 
+def test_copies_do_not_crowd_out_other_texts_in_language_training(spark, monkeypatch):
+    rows = spark.createDataFrame([("the same text", "en")] * 5000 + [(f"the text of {i}", "en") for i in range(99)], "text string, lang string")
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda presence, labels: seen.append(len(labels)))
+    language.train(rows, train_rows=50)
+    assert 30 < seen[0] < 70
+
+
 def test_language_model_is_a_distribution(spark, odd, none):
     rng = random.Random(7)
     model = language_model.train(spark.createDataFrame([(words(rng, 20),) for _ in range(50)], "text string"))
