@@ -6,11 +6,16 @@ classifier for each language, is made cheap by Nystroem landmarks: texts are
 compared with a few hundred landmark texts only. As the kernel is an inner
 product of presence vectors, landmarks and weights fold into one matrix, and a
 batch of texts is scored with one matrix product.
+
+A long text would hold nearly every hashed n-gram. It is cut into pieces, and
+its vector is the mean of theirs, so its score is the mean of the pieces' scores
+(up to a factor).
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +31,8 @@ UNDETERMINED = "und"
 #: n-grams are hashed to this many positions.
 WIDTH = 1 << 15
 LONGEST = 4
+#: Characters of a piece: few enough that its n-grams leave most positions free in any script.
+PIECE = 4096
 #: Labelled documents that training reads for each language, and landmarks among all of them.
 TRAIN_ROWS = 600
 LANDMARKS = 256
@@ -39,8 +46,17 @@ def has_letter(text: str | None) -> bool:
 
 
 def presence(text: str, width: int = WIDTH) -> np.ndarray:
-    """Which hashed n-grams the whole lower-cased text holds, as 0 and 1."""
+    """The share of the lower-cased text's pieces that hold each hashed n-gram; the pieces cover all of the text."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    pieces = max(1, -(-len(points) // PIECE))
+    total = np.zeros(width, np.float32)
+    for i in range(pieces):
+        # With the next characters, so that no n-gram is lost between two pieces.
+        total += _holds(points[len(points) * i // pieces: len(points) * (i + 1) // pieces + LONGEST - 1], width)
+    return total / np.float32(pieces)
+
+
+def _holds(points: np.ndarray, width: int) -> np.ndarray:
     found = np.zeros(width, np.uint8)
     shift = np.uint32(32 - width.bit_length() + 1)
     gram = np.zeros(len(points), np.uint32)
@@ -50,6 +66,12 @@ def presence(text: str, width: int = WIDTH) -> np.ndarray:
     return found
 
 
+def unit(rows: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1."""
+    rows = rows.astype(np.float32)
+    return rows / np.maximum(1e-6, np.sqrt(np.einsum("ij,ij->i", rows, rows)))[:, None]
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -57,8 +79,7 @@ class LanguageModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Regression outputs (-1 other language, 1 this language), one row for each text."""
-        seen = np.stack([presence(t) for t in texts]).astype(np.float32)
-        return seen @ self.weights / np.sqrt(np.maximum(1, seen.sum(axis=1)))[:, None]
+        return unit(np.stack([presence(t) for t in texts])) @ self.weights
 
 
 def fit(seen: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
@@ -67,9 +88,6 @@ def fit(seen: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
     if not languages:
         return LanguageModel([], np.zeros((WIDTH, 0), np.float32))
 
-    def unit(rows: np.ndarray) -> np.ndarray:
-        return rows.astype(np.float32) / np.sqrt(np.maximum(1, rows.sum(axis=1, dtype=np.float32)))[:, None]
-
     kind = np.array([languages.index(x) for x in labels])
     turn = np.zeros(len(kind), int)
     for k in range(len(languages)):
@@ -104,13 +122,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", train_row
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.packbits(presence(t)).tobytes() if has_letter(t) else None)
+        return texts.map(lambda t: zlib.compress(np.rint(presence(t) * 255).astype(np.uint8).tobytes(), 1) if has_letter(t) else None)
 
     chosen = (rows.withColumn("key", F.xxhash64("text")).where(F.pmod("key", F.lit(1_000_003)) < share * 1_000_003)
               .groupBy("lang", "key").agg(F.any_value("text").alias("text"))
-              .select("lang", packed("text").alias("seen")).collect())
-    chosen = sorted((r for r in chosen if r["seen"]), key=lambda r: (r["lang"], bytes(r["seen"])))
-    seen = np.unpackbits(np.frombuffer(b"".join(r["seen"] for r in chosen), np.uint8)).reshape(-1, WIDTH)
+              .select("lang", "key", packed("text").alias("seen")).collect())
+    chosen = sorted((r for r in chosen if r["seen"]), key=lambda r: (r["lang"], r["key"]))
+    seen = np.empty((len(chosen), WIDTH), np.uint8)
+    for row, r in zip(seen, chosen):
+        row[:] = np.frombuffer(zlib.decompress(r["seen"]), np.uint8)
     return fit(seen, [r["lang"] for r in chosen])
 
 

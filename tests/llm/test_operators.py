@@ -200,6 +200,16 @@ def test_copies_do_not_crowd_out_other_texts_in_language_training(spark, monkeyp
     assert 30 < seen[0] < 70
 
 
+def test_languages_of_very_long_texts(spark):
+    # Made-up languages: each has its own 3,000 characters, in any order.
+    rng = np.random.default_rng(9)
+    text = lambda kind, n: "".join(map(chr, rng.integers(0x4E00 + 3000 * kind, 0x4E00 + 3000 * (kind + 1), n)))
+    model = language.train(spark.createDataFrame([(text(k, 300), str(k)) for k in range(3) for _ in range(60)], "text string, lang string"))
+    long = [text(k, 400_000) for k in range(3)]
+    assert max(np.mean(language.presence(t) > 0.5) for t in long) < 0.5
+    assert [model.languages[i] for i in model.scores(long).argmax(axis=1)] == ["0", "1", "2"]
+
+
 def test_language_model_is_a_distribution(spark, odd, none):
     rng = random.Random(7)
     model = language_model.train(spark.createDataFrame([(words(rng, 20),) for _ in range(50)], "text string"))
