@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coauthor_graph.llm import language, language_model, near_duplicates, packing, personal_data, pieces, sharding, simhash, url_filter, vector_search
+from coauthor_graph.llm import (alignment, language, language_model, merkle, near_duplicates, packing, personal_data, pieces, secrets, sharding,
+                                simhash, url_filter, vector_search)
 from coauthor_graph.llm.numbering import number_within
 from coauthor_graph.llm.tables import fold, hex64, read
+from coauthor_graph.session import scratch_path
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
@@ -130,3 +132,50 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     finite = F.expr("not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
     whole = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
     return vector_search.top_k(whole, F.col("vec_id") % 100 == 0)
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of all documents, with a proof for each, checked against documents of which a third were tampered with.
+
+    Tampering only lower-cases a text's letters A to Z, so it shows where a text has any.
+    """
+    docs, rest = read(spark, root, "documents"), ("doc_id", "source", "lang", "n_chars")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.coalesce(fold(F.col("doc_id"), 3) == 0, F.lit(False))
+    leaf = merkle.row_digest(*rest, "text")
+    # Most documents need one digest only; null stands for the same again.
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, merkle.row_digest(*rest, lower)).alias("now"))
+    return (merkle.with_proofs(leaves, "lang", "doc_id").withColumn("folded_root", merkle.folded(F.coalesce("now", "leaf"), "proof"))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def align_tokenizers(spark: SparkSession, root: str, vocabulary_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model match in every document.
+
+    The files are read where the job is started; they default to the 50k byte-level
+    vocabulary and the 32k piece model in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    files = []
+    for path in (vocabulary_file or os.path.join(folder, "byte_bpe_50k.json"), model_file or os.path.join(folder, "piece_bpe_32k.model")):
+        with open(path, "rb") as f:
+            files.append(f.read())
+    found = alignment.with_alignment(read(spark, root, "documents").select("doc_id", "text"), *files)
+    saved = scratch_path(spark, "alignment")
+    groups = F.when(F.col("alignment.groups") == "", "").otherwise(F.sha2("alignment.groups", 256))
+    found.select("doc_id", "alignment.n_a", "alignment.n_b", "alignment.n_groups", groups.alias("groups_sha256"),
+                 "alignment.links", "alignment.times").write.parquet(saved)
+    # Each group ends with one link.
+    return alignment.with_link_counts(spark.read.parquet(saved)).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "link_counts.n_best", "link_counts.count_sum", "groups_sha256")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of what the fixed forms find, and all spans."""
+    found = secrets.with_secrets(read(spark, root, "documents").select("doc_id", "text"))
+    fixed = F.filter("secrets", lambda s: s["kind"] != "random")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.KINDS[:3]),
+        F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
