@@ -64,8 +64,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     the same; pass narrow rows and join wide columns later.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    local = (rows.drop("shard", "slot").withColumn("_first", F.rand(seed)).sortWithinPartitions("_first").drop("_first")
-             .withColumn("_at", F.monotonically_increasing_id()).withColumn("_second", F.rand(seed + 1)).checkpoint())
+    # Spark adds a partition's number to the seed. With seeds that lie close together, the second order of one partition
+    # would repeat the first order of another.
+    first, second = (int(s) >> 1 for s in np.random.SeedSequence(seed).generate_state(2, np.uint64))
+    local = (rows.drop("shard", "slot").withColumn("_first", F.rand(first)).sortWithinPartitions("_first").drop("_first")
+             .withColumn("_at", F.monotonically_increasing_id()).withColumn("_second", F.rand(second)).checkpoint())
     local = local.withColumn("_part", F.shiftright("_at", 33))
     sizes = sorted((r["_part"], r["count"]) for r in local.groupBy("_part").count().collect())
     total = sum(n for _, n in sizes)
