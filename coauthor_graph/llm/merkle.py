@@ -98,8 +98,9 @@ def with_proofs(rows: DataFrame, tree: str, order: str, leaf: str = "leaf") -> D
     ensure_checkpoint_dir(rows.sparkSession)
     kept = [c for c in rows.columns if c not in ("subroot", "root", "proof")]
     name = F.coalesce(F.concat(F.lit("="), F.col(tree).cast("string")), F.lit(""))
-    leaves = _placed(rows.select(name.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"),
-                                 F.struct(*kept).alias("row")), "order", "digest")
+    # Saved first: sorting reads its input twice, and digests of whole texts take long.
+    leaves = rows.select(name.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct(*kept).alias("row")).checkpoint()
+    leaves = _placed(leaves, "order", "digest")
     # The lowest level keeps the rows of a run together, so that no row has to carry its neighbours' digests.
     digests = F.col(f"run.row.{leaf}")
     low = (leaves.groupBy("tree", F.expr(f"i div {FAN}").alias("i")).agg(F.array_sort(F.collect_list(F.struct("i", "row"))).alias("run"), F.max("n").alias("n"))
