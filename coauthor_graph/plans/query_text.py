@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coauthor_graph.operators.search import search_field
-from coauthor_graph.sources.feeds import page_status
+from coauthor_graph.sources.feeds import page_status, parse_pages
 
 _STEP = re.compile(r' (AND|OR|ANDNOT) (?:(all)|(ti|au|all|cat):(?:"([^"]+)"|([^ "()]+)))(?= |\Z)')
 
@@ -97,7 +97,7 @@ def search_query_text(papers: DataFrame, pages: DataFrame) -> DataFrame:
     """
     spark = papers.sparkSession
     hits = [pair for searches in _scans(pages) for pair in _counts(papers, searches).items()]
-    declared = page_status(pages).where("usable").groupBy("search_query").agg(
+    declared = page_status(parse_pages(pages, ("id",))).where("usable").groupBy("search_query").agg(
         F.min(F.struct("fetch_id", "declared_total")).alias("t")
     ).select("search_query", F.col("t.declared_total").alias("declared_total"))
     return (spark.createDataFrame(hits, "search_query string, hits bigint")

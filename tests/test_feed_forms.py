@@ -34,6 +34,45 @@ def test_valid_forms_are_read(spark, body):
     assert (row["paper_id"], row["authors"], row["primary_category"]) == ("1v1", ["A"], "stat.TH")
 
 
+# Extension elements that are named like Atom's own, and an entry quoted within another one.
+FOREIGN = page().replace("<entry>", '<m:entry xmlns:m="http://example.org/m"><m:id>no</m:id></m:entry><entry xmlns:m="http://example.org/m">'
+                         "<m:id>no</m:id><m:author><m:name>no</m:name></m:author><source><id>no</id><title>no</title></source>").replace(
+    "</entry>", '<m:title>no</m:title><m:category term="no"/><category term="stat.TH"/></entry>')
+
+
+def test_elements_of_other_namespaces_are_left_alone(spark):
+    landed = pages(spark, [(0, FOREIGN)])
+    row, = feeds.feed_entries(landed).collect()
+    assert (row["paper_id"], row["title"], row["authors"], row["categories"]) == ("1v1", "T", ["A"], ["stat.TH"])
+    assert feeds.feed_summary(landed).first()["entries"] == 1
+
+
+@pytest.mark.parametrize(("total", "declared"), [("1,234", None), ("many", None), ("", None), (" 12 ", 12), ("1e3", None)])
+def test_odd_totals_cost_no_entries(spark, total, declared):
+    landed = pages(spark, [(0, page(("1", "2")).replace(">9<", f">{total}<"))])
+    assert feeds.feed_entries(landed).count() == 2
+    row = feeds.feed_summary(landed).first()
+    assert (row["declared_total"], row["entries"], row["corrupt"]) == (declared, 2, False)
+
+
+def test_markup_and_named_characters_in_texts(spark):
+    body = page(head='<!DOCTYPE feed SYSTEM "feed.dtd">').replace("<title>T</title>", "<title> A <b>bold&nbsp;word</b>\n &lt;i&gt; </title><summary/>")
+    row = feeds.feed_entries(pages(spark, [(0, body)])).first()
+    assert (row["title"], row["summary"]) == ("A bold\u00a0word\n <i>", "")
+
+
+def parses(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+
+def test_each_page_is_parsed_once(spark, sf0001):
+    landed = tables.feed_pages(spark, sf0001)
+    for df in (feeds.feed_entries(landed), feeds.feed_summary(landed), feeds.feed_quarantine(landed)):
+        assert parses(df) == 1
+    # The saved status of the pages is all that these read.
+    assert parses(harvest.harvest_progress(landed)) == parses(harvest.harvest_entries(landed)[0]) == 0
+
+
 def test_overlapping_pages_keep_their_entries_apart(spark, tmp_path):
     landed = pages(spark, [(0, page(("1", "2"), "AB")), (1, page(("2", "3"), "CD"))])
     built = harvest.harvest_build_graph(landed, str(tmp_path), "all")
@@ -51,7 +90,7 @@ def test_target_is_missing_without_a_usable_page(spark):
     ("<html><p>Busy</p></html>", "not_feed"), ("<html></html> and more", "not_xml"), ("<feed></feed>", "not_feed"), (page()[:-9], "not_xml"),
     (page() + "more", "not_xml"), ("", "not_xml"), (None, "not_xml"), (page().replace(">9<", ">many<"), None)])
 def test_reasons_of_unusable_pages(spark, body, reason):
-    assert feeds.page_status(pages(spark, [(0, body)])).first()["reason"] == reason
+    assert feeds.page_status(feeds.parse_pages(pages(spark, [(0, body)]))).first()["reason"] == reason
 
 
 @pytest.mark.parametrize("request_size", [-1, 1])
