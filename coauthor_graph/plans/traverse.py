@@ -22,6 +22,11 @@ sources at once:
 Only the size of each new level returns to the driver: it decides whether
 to stop.
 
+Distances between given pairs come from searches from both ends, each over half
+the way, for all pairs at once (:func:`pair_answers`). A ball of half the radius
+holds a small part of the whole one, so the rows grow with the ends and their
+near surroundings, and not with all that each end can reach.
+
 The adjacency is hash-partitioned on ``(u, salt)`` and checkpointed once,
 so each round shuffles only the frontier. ``salt`` is 0 except for hubs,
 authors with more than ``rows_per_salt`` co-authors: a hub's rows are spread
@@ -32,6 +37,7 @@ and a frontier row of a hub is copied once per salt before the join.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,23 +119,20 @@ def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None
 class Levels:
     """The outcome of a breadth-first search."""
 
-    levels: list[DataFrame]  # level d holds source, id, depth[, limit][, parent, path]
+    levels: list[DataFrame]  # level d holds source, id, depth, limit[, path]
     sizes: list[int]  # rows per level
-    found: DataFrame | None = None  # source, target, depth[, path] for searched targets
-    hit_depth: int | None = None  # level of ``stop_at``, when it was reached
 
     def tree(self) -> DataFrame:
-        out = self.levels[0]
-        for level in self.levels[1:]:
-            out = out.unionByName(level)
-        return out
+        return reduce(DataFrame.unionByName, self.levels)
+
 
+# What a level can keep of the way between its vertices and their source: the smallest one from
+# the source (path), and the smallest one to it (back), both as ids.
+PATH, BACK = "path", "back"
 
-def _expand(graph: Graph, frontier: DataFrame, with_paths: bool) -> DataFrame:
-    """Neighbours of the frontier: ``source, id, limit[, ppath]`` (parent path)."""
-    cols = [F.col("f.source"), F.col("a.v").alias("id"), F.col("f.limit")]
-    if with_paths:
-        cols.append(F.col("f.path").alias("ppath"))
+
+def _expand(graph: Graph, frontier: DataFrame, ways: tuple[str, ...]) -> DataFrame:
+    """Neighbours of the frontier: ``source, id, limit`` and the ways of the vertex they come from."""
     adj = graph.adjacency.alias("a")
     # Copy each hub row of the frontier once per salt, then meet the adjacency
     # on (id, salt), which matches its partitioning: only the frontier moves.
@@ -137,89 +140,131 @@ def _expand(graph: Graph, frontier: DataFrame, with_paths: bool) -> DataFrame:
     copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))
     salted = frontier.join(hubs, "id", "left").withColumn("salt", copies).drop("salts")
     cond = (F.col("f.id") == F.col("a.u")) & (F.col("f.salt") == F.col("a.salt"))
-    return salted.alias("f").join(adj, cond).select(*cols)
+    return salted.alias("f").join(adj, cond).select(
+        "f.source", F.col("a.v").alias("id"), "f.limit", *(f"f.{way}" for way in ways))
+
+
+def _first_level(graph: Graph, seeds: DataFrame, ways: tuple[str, ...] = ()) -> DataFrame:
+    """Level 0 of ``seeds`` (``source, limit``): the sources that are vertices."""
+    start = seeds.join(graph.vertices.withColumnRenamed("id", "source"), "source", "left_semi")
+    return start.select("source", F.col("source").alias("id"), F.lit(0).alias("depth"), F.col("limit").cast("int"),
+                        *(F.array("source").alias(way) for way in ways))
+
+
+def _next_level(graph: Graph, frontier: DataFrame, levels: list[DataFrame], ways: tuple[str, ...] = ()) -> DataFrame:
+    """The vertices next to ``frontier`` (rows of the last level) that no level holds yet."""
+    # Neighbours of a level lie on the level itself, or on one beside it.
+    seen = reduce(DataFrame.unionByName, [level.select("source", "id") for level in levels[-2:]])
+    fresh = _expand(graph, frontier, ways).join(seen, ["source", "id"], "left_anti")
+    if ways:
+        fresh = fresh.groupBy("source", "id", "limit").agg(*(F.min(way).alias(way) for way in ways))
+    else:
+        fresh = fresh.distinct()
+    here = F.array("id")
+    grown = {PATH: lambda: F.concat(PATH, here), BACK: lambda: F.concat(here, BACK)}
+    return fresh.select("source", "id", F.lit(len(levels)).alias("depth"), "limit", *(grown[way]().alias(way) for way in ways))
 
 
-def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False,
-        targets: DataFrame | None = None, max_depth: int | None = None,
-        stop_at: int | None = None) -> Levels:
+def bfs(graph: Graph, seeds: DataFrame, with_paths: bool = False, max_depth: int | None = None) -> Levels:
     """Multi-source breadth-first search.
 
     ``seeds``: ``source, limit`` — one row per source; ``limit`` is the
-    deepest level to build for it (NULL: no limit). Sources that are not
-    vertices are dropped. ``targets``: optional ``source, target``; a source
-    stops expanding once all its targets are reached, and their depths are
-    returned in ``Levels.found``. ``stop_at``: one target id for all
-    sources; the search stops at the first level holding it, which is
-    noticed by the job that writes the level (``Levels.hit_depth``).
+    deepest level to build for it (NULL: no limit), ``max_depth`` that for all.
+    Sources that are not vertices are dropped.
     """
     ensure_checkpoint_dir(graph.spark)
-    start = seeds.join(graph.vertices.withColumnRenamed("id", "source"), "source", "left_semi")
-    level0 = start.select(
-        "source", F.col("source").alias("id"), F.lit(0).alias("depth"), F.col("limit").cast("int")
-    )
-    if with_paths:
-        level0 = level0.select("*", F.lit(None).cast("bigint").alias("parent"),
-                               F.array(F.col("id")).alias("path"))
-    level0, n0 = checkpoint_counted(level0)
-    sizes = [n0]
-    levels = [level0]
-    pending = None
-    if targets is not None:
-        targets = targets.join(start.select("source"), "source", "left_semi").checkpoint()
-        pending, _ = checkpoint_counted(_unreached(targets, level0))
-    prev = None
-    depth = 0
-    while sizes[-1] > 0 and (max_depth is None or depth < max_depth):
-        frontier = levels[-1].where(F.col("limit").isNull() | (F.col("limit") > depth))
-        if pending is not None:
-            frontier = frontier.join(pending.select("source").distinct(), "source", "left_semi")
-        cands = _expand(graph, frontier, with_paths)
-        seen = levels[-1].select("source", "id")
-        if prev is not None:
-            seen = seen.unionByName(prev.select("source", "id"))
-        fresh = cands.join(seen, ["source", "id"], "left_anti")
+    ways = (PATH,) if with_paths else ()
+    level, n = checkpoint_counted(_first_level(graph, seeds, ways))
+    levels, sizes = [], []
+    while n or not levels:
+        levels.append(level)
+        sizes.append(n)
+        if len(levels) - 1 == max_depth:
+            break
+        frontier = level.where(F.col("limit").isNull() | (F.col("limit") > len(levels) - 1))
+        level, n = checkpoint_counted(_next_level(graph, frontier, levels, ways))
+    return Levels(levels, sizes)
+
+
+def pair_answers(graph: Graph, pairs: DataFrame, with_paths: bool = False) -> DataFrame:
+    """The pairs that are near enough: ``id1, id2, distance[, path]``.
+
+    ``pairs``: ``id1, id2, limit``, each pair of different vertices once; a pair
+    at a distance above its limit has no row. All ends are searched together, and
+    each round takes both ends of the open pairs one level further. Two ends have
+    met where their latest levels share a vertex. The end that more pairs ask for
+    takes the larger half of an odd way, and the levels of the other one are
+    looked up in it, so that an author whom all ask for is searched once. ``path``
+    is the smallest of the shortest ones: the smallest ways from ``id1`` to the
+    shared vertices, continued by the smallest ways from there to ``id2``.
+    """
+    ensure_checkpoint_dir(graph.spark)
+    ways = (PATH, BACK) if with_paths else ()
+    asked = pairs.select(F.explode(F.array("id1", "id2")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    first = F.col("n1") >= F.col("n2")
+    open_pairs, left = checkpoint_counted(
+        pairs.join(asked.toDF("id1", "n1"), "id1").join(asked.toDF("id2", "n2"), "id2")
+        .where("limit > 0").select("id1", "id2", "limit", F.when(first, F.col("id1")).otherwise(F.col("id2")).alias("busy"),
+                                   F.when(first, F.col("id2")).otherwise(F.col("id1")).alias("other")))
+    ends = open_pairs.select(F.explode(F.array("busy", "other")).alias("source")).distinct()
+    levels = [_first_level(graph, ends.select("source", F.lit(None).alias("limit")), ways).checkpoint()]
+    found = []
+    while left:
+        step = len(levels)
+        grows = F.array(F.struct(F.col("busy").alias("source"), (F.col("limit") >= 2 * step - 1).alias("grows")),
+                        F.struct(F.col("other").alias("source"), (F.col("limit") >= 2 * step).alias("grows")))
+        growing = open_pairs.select(F.inline(grows)).where("grows").select("source").distinct()
+        levels.append(_next_level(graph, levels[-1].join(growing, "source", "left_semi"), levels, ways).checkpoint())
+        near = levels[-2].unionByName(levels[-1]).select(F.col("source").alias("other"), "id", F.col("depth").alias("near"), *(F.col(w).alias(f"near_{w}") for w in ways))
+        far = levels[-1].select(F.col("source").alias("busy"), "id", *(F.col(w).alias(f"far_{w}") for w in ways))
+        met = (open_pairs.join(near, "other").join(far, ["busy", "id"])
+               .withColumn("distance", F.col("near") + step).where("distance <= limit"))
         if with_paths:
-            new = fresh.groupBy("source", "id", "limit").agg(F.min("ppath").alias("ppath")).select(
-                "source", "id", F.lit(depth + 1).alias("depth"), "limit",
-                F.element_at("ppath", -1).alias("parent"),
-                F.concat("ppath", F.array(F.col("id"))).alias("path"),
-            )
+            joined = {w: F.concat(f"{w}_{PATH}", F.expr(f"slice({o}_{BACK}, 2, size({o}_{BACK}))")) for w, o in (("far", "near"), ("near", "far"))}
+            path = F.when(F.col("busy") == F.col("id1"), joined["far"]).otherwise(joined["near"])
+            met = met.groupBy("id1", "id2").agg(F.min(F.struct("distance", path.alias("path"))).alias("best")).select("id1", "id2", "best.*")
         else:
-            new = fresh.select("source", "id", "limit").distinct().select(
-                "source", "id", F.lit(depth + 1).alias("depth"), "limit"
-            )
-        if stop_at is None:
-            new, n = checkpoint_counted(new)
-        else:
-            hit = F.max(F.when(F.col("id") == F.lit(stop_at), 1).otherwise(0)).alias("hit")
-            new, metrics = checkpoint_with_metrics(new, hit)
-            n = int(metrics["rows"])
-        if n == 0:
-            break
-        prev = levels[-1]
-        levels.append(new)
-        sizes.append(n)
-        depth += 1
-        if stop_at is not None and metrics["hit"]:
-            return Levels(levels, sizes, None, depth)
-        if pending is not None:
-            pending, left = checkpoint_counted(_unreached(pending, new))
-            if left == 0:
-                break
-    result = Levels(levels, sizes)
-    if targets is not None:
-        # Each (source, id) lies on one level only, so this is one row per reached target.
-        tree = result.tree().withColumnRenamed("id", "target")
-        result.found = targets.join(tree, ["source", "target"]).select(
-            "source", "target", "depth", *(["path"] if with_paths else []))
-    return result
-
-
-def _unreached(pending: DataFrame, level: DataFrame) -> DataFrame:
-    """Targets of ``pending`` (``source, target``) that are not on ``level``."""
-    reached = level.select("source", F.col("id").alias("target"))
-    return pending.join(reached, ["source", "target"], "left_anti")
+            met = met.groupBy("id1", "id2").agg(F.min("distance").alias("distance"))
+        found.append(met.checkpoint())
+        # A pair without a new vertex on either side can't meet any more.
+        reached = levels[-1].select("source").distinct()
+        open_pairs, left = checkpoint_counted(
+            open_pairs.where(F.col("limit") > 2 * step).join(found[-1], ["id1", "id2"], "left_anti")
+            .join(reached.toDF("busy"), "busy", "left_semi").join(reached.toDF("other"), "other", "left_semi"))
+    if found:
+        return reduce(DataFrame.unionByName, found)
+    return pairs.select("id1", "id2", F.lit(None).cast("int").alias("distance"), *([F.array("id1").alias("path")] if with_paths else [])).limit(0)
+
+
+def extends_to(graph: Graph, asked: DataFrame) -> DataFrame:
+    """The rows of ``asked`` for which some vertex lies exactly ``limit`` hops from ``id1``: ``id1, id2, limit``.
+
+    ``asked`` holds different rows ``id1, id2, limit`` of vertices that are more than
+    ``limit`` hops apart. One search from the author with the most co-authors
+    answers nearly all: where it reaches both ends, the way between them has such
+    a vertex, and its own levels bound how far ``id1`` can see. Only the authors
+    left, mostly those in small groups of their own, are searched one by one.
+    """
+    asked, n = checkpoint_counted(asked)
+    columns = ["id1", "id2", "limit"]
+    if not n:
+        return asked
+    yes, rest, deepest = [], asked, asked.agg(F.max("limit")).first()[0]
+    if n > 1:
+        centre = (graph.adjacency.groupBy("u").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "u").limit(1)
+                  .select(F.col("u").alias("source"), F.lit(2 * deepest).alias("limit")))
+        seen = bfs(graph, centre, max_depth=2 * deepest)
+        far, hops = len(seen.levels) - 1, seen.tree().select("id", "depth")
+        judged = (asked.join(hops.toDF("id1", "hops1"), "id1", "left").join(hops.toDF("id2", "hops2"), "id2", "left")
+                  .withColumn("yes", F.when(F.col("hops2").isNotNull() | (F.greatest("hops1", far - F.col("hops1")) >= F.col("limit")), True)
+                              .when(F.col("hops1") + far < F.col("limit"), False)))
+        judged = judged.withColumn("yes", F.when(F.col("hops1").isNotNull(), F.col("yes"))).checkpoint()
+        yes.append(judged.where("yes").select(columns))
+        rest = judged.where("yes is null").select(columns)
+    seeds = rest.groupBy(F.col("id1").alias("source")).agg(F.max("limit").alias("limit"))
+    reached = bfs(graph, seeds, max_depth=deepest).tree().groupBy(F.col("source").alias("id1")).agg(F.max("depth").alias("reached"))
+    yes.append(rest.join(reached, "id1").where("reached >= limit").select(columns))
+    return reduce(DataFrame.unionByName, yes)
 
 
 def bfs_tree(graph: Graph, sources: DataFrame | list[int], depth_max: int = DEFAULT_DEPTH) -> DataFrame:
@@ -233,8 +278,8 @@ def bfs_tree(graph: Graph, sources: DataFrame | list[int], depth_max: int = DEFA
     seeds = sources.select(F.col(sources.columns[0]).cast("bigint").alias("source")).distinct().select(
         "source", F.lit(depth_max).cast("int").alias("limit")
     )
-    result = bfs(graph, seeds, with_paths=True, max_depth=depth_max)
-    return result.tree().select("source", "id", "depth", "parent", "path")
+    parent = F.get("path", F.size("path") - 2)
+    return bfs(graph, seeds, with_paths=True, max_depth=depth_max).tree().select("source", "id", "depth", parent.alias("parent"), "path")
 
 
 def _resolve_one(graph: Graph, name: str | None) -> int | None:
@@ -263,93 +308,18 @@ class PairAnswer:
     path: list[int] | None
 
 
-def _side_step(graph: Graph, side: list[DataFrame], other: DataFrame | None) -> tuple[DataFrame, int, bool]:
-    """The next level of one side of a two-sided search: ``source, id, depth, limit``.
-
-    When ``other`` (the other side's latest level) is given, the job that
-    writes the level also reports whether the level meets it.
-    """
-    depth = len(side) - 1
-    cands = _expand(graph, side[-1], False).select("source", "id", "limit").distinct()
-    seen = side[-1].select("source", "id")
-    if depth > 0:
-        seen = seen.unionByName(side[-2].select("source", "id"))
-    new = cands.join(seen, ["source", "id"], "left_anti").select(
-        "source", "id", F.lit(depth + 1).alias("depth"), "limit")
-    if other is None:
-        level, n = checkpoint_counted(new)
-        return level, n, False
-    marks = other.select("id", F.lit(1).alias("_meet"))
-    flagged = new.join(marks, "id", "left")
-    meet = F.max(F.coalesce(F.col("_meet"), F.lit(0))).alias("meet")
-    level, metrics = checkpoint_with_metrics(flagged, meet)
-    return level.select("source", "id", "depth", "limit"), int(metrics["rows"]), bool(metrics["meet"])
-
-
-def two_sided_distance(graph: Graph, id1: int, id2: int, depth_max: int = DEFAULT_DEPTH) -> PairAnswer:
-    """Distance and status between two different vertices by a search from both ends.
-
-    Each round grows the side with the smaller frontier by one level and
-    checks it against the other side's latest level; the first meeting,
-    after a levels from ``id1`` and b from ``id2``, proves the distance is
-    a + b. When the sides have not met by a + b = ``depth_max`` (or one side
-    runs out), the search from ``id1`` alone goes on to level ``depth_max``
-    to tell ``depth_limit`` from ``disconnected``. A connected pair is found
-    after exploring about two balls of half the radius instead of one of
-    the full radius.
-    """
-    spark = graph.spark
-
-    def root(vid: int) -> DataFrame:
-        row = spark.createDataFrame([(vid, vid, 0, None)], "source bigint, id bigint, depth int, limit int")
-        return row.checkpoint()
-
-    fwd, bwd = [root(id1)], [root(id2)]
-    fsz, bsz = [1], [1]
-    while len(fwd) + len(bwd) - 2 < depth_max and fsz[-1] > 0 and bsz[-1] > 0:
-        if fsz[-1] <= bsz[-1]:
-            level, n, met = _side_step(graph, fwd, bwd[-1])
-            fwd.append(level)
-            fsz.append(n)
-        else:
-            level, n, met = _side_step(graph, bwd, fwd[-1])
-            bwd.append(level)
-            bsz.append(n)
-        if met:
-            return PairAnswer(id1, id2, depth_max, len(fwd) + len(bwd) - 2, STATUS_FOUND, None)
-    while len(fwd) - 1 < depth_max and fsz[-1] > 0:
-        level, n, _ = _side_step(graph, fwd, None)
-        fwd.append(level)
-        fsz.append(n)
-    reached = len(fwd) - 1 if fsz[-1] > 0 else len(fwd) - 2
-    status = STATUS_DEPTH_LIMIT if reached >= depth_max else STATUS_DISCONNECTED
-    return PairAnswer(id1, id2, depth_max, None, status, None)
-
-
 def pair_search(graph: Graph, id1: int | None, id2: int | None, depth_max: int = DEFAULT_DEPTH,
                 with_path: bool = False) -> PairAnswer:
-    """Distance and status between two vertex ids (with the chosen path if asked).
-
-    Without a path the search runs from both ends; the chosen path (the
-    lexicographically smallest shortest one) comes from a search from ``id1``.
-    """
+    """Distance and status between two vertex ids (with the chosen path if asked)."""
     if not _are_vertices(graph, id1, id2):
         return PairAnswer(id1, id2, depth_max, None, STATUS_UNKNOWN, None)
     if id1 == id2:
         return PairAnswer(id1, id2, depth_max, 0, STATUS_FOUND, [id1])
-    if not with_path:
-        return two_sided_distance(graph, int(id1), int(id2), depth_max)
-    spark = graph.spark
-    seeds = spark.createDataFrame([(id1, depth_max)], "source bigint, limit int")
-    result = bfs(graph, seeds, with_paths=with_path, max_depth=depth_max, stop_at=id2)
-    if result.hit_depth is not None:
-        path = None
-        if with_path:
-            row = result.levels[result.hit_depth].where(F.col("id") == F.lit(id2)).select("path").first()
-            path = [int(x) for x in row["path"]]
-        return PairAnswer(id1, id2, depth_max, result.hit_depth, STATUS_FOUND, path)
-    reached = len(result.sizes) - 1
-    status = STATUS_DEPTH_LIMIT if reached >= depth_max else STATUS_DISCONNECTED
+    pair = graph.spark.createDataFrame([(int(id1), int(id2), depth_max)], "id1 bigint, id2 bigint, limit int")
+    row = pair_answers(graph, pair, with_path).first()
+    if row is not None:
+        return PairAnswer(id1, id2, depth_max, row["distance"], STATUS_FOUND, list(row["path"]) if with_path else None)
+    status = STATUS_DISCONNECTED if extends_to(graph, pair).isEmpty() else STATUS_DEPTH_LIMIT
     return PairAnswer(id1, id2, depth_max, None, status, None)
 
 
@@ -453,9 +423,7 @@ def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAU
                    with_paths: bool = False) -> DataFrame:
     """Distance and status for every row of ``request_id, author1, author2, depth_max``.
 
-    One multi-source search serves all requests: each distinct first author
-    is a source searched to the deepest limit asked of it, and a source
-    retires as soon as all of its requested second authors are reached.
+    The requested pairs are searched together, from both ends (:func:`pair_answers`).
     ``with_paths`` adds ``path``: the ids of the chosen chain, NULL unless found.
     """
     names = smallest_ids(graph.authors)
@@ -468,33 +436,23 @@ def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAU
         .join(n2, "author2", "left")
         .checkpoint()
     )
-    known = req.where(F.col("id1").isNotNull() & F.col("id2").isNotNull())
-    seeds = known.groupBy(F.col("id1").alias("source")).agg(F.max("depth_max").alias("limit"))
-    targets = known.where(F.col("id1") != F.col("id2")).select(
-        F.col("id1").alias("source"), F.col("id2").alias("target")
-    ).distinct()
-    result = bfs(graph, seeds, with_paths=with_paths, targets=targets)
-    found = result.found.select(
-        F.col("source").alias("id1"), F.col("target").alias("id2"), F.col("depth").alias("hit_depth"),
-        *(["path"] if with_paths else []),
-    )
-    reach = result.tree().groupBy(F.col("source").alias("id1")).agg(F.max("depth").alias("reached"))
-    joined = req.join(found, ["id1", "id2"], "left").join(reach, "id1", "left")
-    unknown = F.col("id1").isNull() | F.col("id2").isNull()
+    apart = req.where("id1 <> id2")
+    answers = pair_answers(graph, apart.groupBy("id1", "id2").agg(F.max("depth_max").alias("limit")), with_paths).checkpoint()
+    missed = apart.join(answers, ["id1", "id2"], "left_anti").select("id1", "id2", F.col("depth_max").alias("limit")).distinct()
+    deep = extends_to(graph, missed).select("id1", "id2", F.col("limit").alias("depth_max"), F.lit(True).alias("deep"))
+    joined = req.join(answers, ["id1", "id2"], "left").join(deep, ["id1", "id2", "depth_max"], "left")
     same = F.col("id1") == F.col("id2")
-    within = F.col("hit_depth").isNotNull() & (F.col("hit_depth") <= F.col("depth_max"))
-    deep = F.col("hit_depth").isNotNull() | (F.coalesce(F.col("reached"), F.lit(0)) >= F.col("depth_max"))
+    within = F.col("distance") <= F.col("depth_max")
     status = (
-        F.when(unknown, F.lit(STATUS_UNKNOWN))
-        .when(same, F.lit(STATUS_FOUND))
-        .when(within, F.lit(STATUS_FOUND))
-        .when(deep, F.lit(STATUS_DEPTH_LIMIT))
+        F.when(F.col("id1").isNull() | F.col("id2").isNull(), F.lit(STATUS_UNKNOWN))
+        .when(same | within, F.lit(STATUS_FOUND))
+        # A longer way than asked for passes through the limit.
+        .when(F.col("distance").isNotNull() | F.col("deep"), F.lit(STATUS_DEPTH_LIMIT))
         .otherwise(F.lit(STATUS_DISCONNECTED))
     )
-    distance = F.when(unknown, F.lit(None)).when(same, F.lit(0)).when(within, F.col("hit_depth"))
     return joined.select(
         "request_id", "author1", "author2", "depth_max",
-        distance.cast("int").alias("distance"), status.alias("status"),
+        F.when(same, F.lit(0)).when(within, F.col("distance")).cast("int").alias("distance"), status.alias("status"),
         *([F.when(same, F.array("id1")).when(within, F.col("path")).alias("path")] if with_paths else []),
     )
 

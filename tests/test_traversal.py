@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,5 +197,51 @@ def test_two_sided_distance_matches_brute_force(graph, saved):
         if id1 is not None and id2 is not None and id1 != id2:
             cases.append((id1, id2, 3 if dm is None else dm))
     for id1, id2, dm in cases:
-        got = traverse.two_sided_distance(graph, id1, id2, dm)
+        got = traverse.pair_search(graph, id1, id2, dm)
         assert (got.distance, got.status) == brute.distance_status(adj, verts, id1, id2, dm), (id1, id2, dm)
+
+
+def random_graph(seed):
+    """Made-up edges: a dense part, a chain, a star, some islands and authors without any."""
+    rng = random.Random(seed)
+    edges = [(rng.randrange(25), rng.randrange(25)) for _ in range(35)]
+    edges += [(i, i + 1) for i in range(30, 42)] + [(50, i) for i in range(51, 60)] + [(24, 30)] * (seed % 2) + [(70, 71), (71, 72), (72, 72)]
+    return edges, [*range(60), *range(70, 76)]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_batch_of_all_pairs_matches_brute_force(spark, seed):
+    edges, ids = random_graph(seed)
+    graph = traverse.prepare_graph(
+        spark.createDataFrame([(i, f"n{i}") for i in ids], "id bigint, name string"),
+        spark.createDataFrame([(a, b, "p", None) for a, b in edges], "src bigint, dest bigint, paper_id string, title string"))
+    adj, verts = brute.adjacency(edges), brute.vertex_set(ids, edges)
+    pairs = [(a, b, d) for a in ids for b in ids for d in {(a + b) % 8, (a * b) % 5}]
+    requests = spark.createDataFrame([(i, f"n{a}", f"n{b}", d) for i, (a, b, d) in enumerate(pairs)],
+                                     "request_id bigint, author1 string, author2 string, depth_max int")
+    got = {r["request_id"]: r for r in traverse.batch_distance(graph, requests, with_paths=True).collect()}
+    paths = {a: brute.bfs_paths(adj, a) for a in ids}
+    assert len(got) == len(pairs)
+    for i, (a, b, d) in enumerate(pairs):
+        assert (got[i]["distance"], got[i]["status"]) == brute.distance_status(adj, verts, a, b, d), (a, b, d)
+        assert got[i]["path"] == (paths[a][b] if got[i]["status"] == "found" else None), (a, b, d)
+
+
+def test_a_batch_searches_half_the_way(spark, monkeypatch):
+    """Two ends of a tree with many branches meet before either has seen the other's half."""
+    edges = [(i, 3 * i + k) for i in range(364) for k in (1, 2, 3)]
+    graph = traverse.prepare_graph(
+        spark.createDataFrame([(i, f"n{i}") for i in range(1093)], "id bigint, name string"),
+        spark.createDataFrame([(a, b, "p", None) for a, b in edges], "src bigint, dest bigint, paper_id string, title string"))
+    rows, grown = [], traverse._next_level
+
+    def counted(*args):
+        level = grown(*args)
+        rows.append(level.count())
+        return level
+
+    monkeypatch.setattr(traverse, "_next_level", counted)
+    pair = spark.createDataFrame([(1, 121, 4)], "id1 bigint, id2 bigint, limit int")
+    assert traverse.pair_answers(graph, pair).first()["distance"] == 5 - 1
+    # All within four hops of the first end would be 175 vertices.
+    assert sum(rows) < 40
