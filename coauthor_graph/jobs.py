@@ -6,7 +6,9 @@ Every job takes ``(spark, root)`` where ``root`` holds the Parquet tables
 parameter is left out it is chosen from the data by a fixed rule (for
 example "the author on most edge rows"), so a job means the same thing on
 any table. Jobs that write (graph builds, streams) write under a fresh
-folder in the session's shared checkpoint folder.
+folder in the session's shared checkpoint folder. Lookups and searches read
+``saved_authors`` and ``saved_collabs``, or with ``suffix`` the graph that was
+saved under ``root`` by that name, such as ``all-total2000``.
 """
 
 from __future__ import annotations
@@ -71,7 +73,16 @@ def two_hops_apart(authors: DataFrame, collabs: DataFrame) -> tuple[str | None,
     return hub["name"], None if far is None else far["name"]
 
 
-def _graph(spark: SparkSession, root: str) -> traverse.Graph:
+def _saved(spark: SparkSession, root: str, suffix: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Authors, edges, and the edges in the order of ``dest``, if there is such a copy."""
+    if suffix is None:
+        return tables.saved_authors(spark, root), tables.saved_collabs(spark, root), None
+    return *storage.graph_read(spark, root, suffix), storage.read_by_dest(spark, root, suffix)
+
+
+def _graph(spark: SparkSession, root: str, suffix: str | None = None) -> traverse.Graph:
+    if suffix is not None:
+        return traverse.open_graph(spark, root, suffix)
     return traverse.prepare_graph(tables.saved_authors(spark, root), tables.saved_collabs(spark, root))
 
 
@@ -207,7 +218,10 @@ def graph_write(spark: SparkSession, root: str, label: str = "all", n: int | Non
                                out_root, label, n)
 
 
-def graph_read(spark: SparkSession, root: str) -> DataFrame:
+def graph_read(spark: SparkSession, root: str, suffix: str | None = None) -> DataFrame:
+    """The edges of a saved graph, in the standard schema."""
+    if suffix is not None:
+        return storage.graph_read(spark, root, suffix)[1]
     _, edges = storage.read_graph_files(spark, tables.table_path(root, "saved_authors"),
                                         tables.table_path(root, "saved_collabs"))
     return edges
@@ -221,8 +235,8 @@ def graph_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate.graph_validate(tables.saved_authors(spark, root), tables.saved_collabs(spark, root))
 
 
-def author_by_name(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
-    authors = tables.saved_authors(spark, root)
+def author_by_name(spark: SparkSession, root: str, name: str | None = None, suffix: str | None = None) -> DataFrame:
+    authors = _saved(spark, root, suffix)[0]
     if name is None:
         name = authors.orderBy("id").first()["name"]
     return lookup.author_by_name(authors, name)
@@ -246,14 +260,14 @@ def out_neighbors(spark: SparkSession, root: str, author_id: int | None = None)
     return lookup.out_neighbors(c, hub_id(c) if author_id is None else author_id)
 
 
-def in_neighbors(spark: SparkSession, root: str, author_id: int | None = None) -> DataFrame:
-    c = tables.saved_collabs(spark, root)
-    return lookup.in_neighbors(c, hub_id(c) if author_id is None else author_id)
+def in_neighbors(spark: SparkSession, root: str, author_id: int | None = None, suffix: str | None = None) -> DataFrame:
+    _, c, by_dest = _saved(spark, root, suffix)
+    return lookup.in_neighbors(c if by_dest is None else by_dest, hub_id(c) if author_id is None else author_id)
 
 
-def incident_collabs(spark: SparkSession, root: str, author_id: int | None = None) -> DataFrame:
-    c = tables.saved_collabs(spark, root)
-    return lookup.incident_collabs(c, hub_id(c) if author_id is None else author_id)
+def incident_collabs(spark: SparkSession, root: str, author_id: int | None = None, suffix: str | None = None) -> DataFrame:
+    _, c, by_dest = _saved(spark, root, suffix)
+    return lookup.incident_collabs(c, hub_id(c) if author_id is None else author_id, by_dest)
 
 
 def joint_papers(spark: SparkSession, root: str, a: int | None = None, b: int | None = None) -> DataFrame:
@@ -267,9 +281,9 @@ def named_collabs(spark: SparkSession, root: str) -> DataFrame:
     return lookup.named_collabs(tables.saved_collabs(spark, root), tables.saved_authors(spark, root))
 
 
-def coauthors(spark: SparkSession, root: str, author_id: int | None = None) -> DataFrame:
-    c = tables.saved_collabs(spark, root)
-    return lookup.coauthors(c, hub_id(c) if author_id is None else author_id)
+def coauthors(spark: SparkSession, root: str, author_id: int | None = None, suffix: str | None = None) -> DataFrame:
+    _, c, by_dest = _saved(spark, root, suffix)
+    return lookup.coauthors(c, hub_id(c) if author_id is None else author_id, by_dest)
 
 
 def author_degrees(spark: SparkSession, root: str) -> DataFrame:
@@ -407,17 +421,17 @@ def bfs_tree(spark: SparkSession, root: str, sources: list[int] | None = None,
     return traverse.bfs_tree(graph, sources, depth_max)
 
 
-def _pair(spark, root, author1, author2, depth_max):
+def _pair(spark, root, author1, author2, depth_max, suffix=None):
     if author1 is None:
-        author1, author2 = two_hops_apart(tables.saved_authors(spark, root), tables.saved_collabs(spark, root))
+        author1, author2 = two_hops_apart(*_saved(spark, root, suffix)[:2])
     return author1, author2, traverse.DEFAULT_DEPTH if depth_max is None else depth_max
 
 
 def collab_distance(spark: SparkSession, root: str, author1: str | None = None, author2: str | None = None,
-                    depth_max: int | None = None) -> DataFrame:
+                    depth_max: int | None = None, suffix: str | None = None) -> DataFrame:
     """Default pair: the author on most edge rows and the first author two hops away."""
-    a1, a2, d = _pair(spark, root, author1, author2, depth_max)
-    return traverse.collab_distance(_graph(spark, root), a1, a2, d)
+    a1, a2, d = _pair(spark, root, author1, author2, depth_max, suffix)
+    return traverse.collab_distance(_graph(spark, root, suffix), a1, a2, d)
 
 
 def collab_distance_ids(spark: SparkSession, root: str, id1: int | None = None, id2: int | None = None,
@@ -432,25 +446,25 @@ def collab_distance_ids(spark: SparkSession, root: str, id1: int | None = None,
 
 
 def collab_path(spark: SparkSession, root: str, author1: str | None = None, author2: str | None = None,
-                depth_max: int | None = None) -> DataFrame:
-    a1, a2, d = _pair(spark, root, author1, author2, depth_max)
-    return traverse.collab_path(_graph(spark, root), a1, a2, d)
+                depth_max: int | None = None, suffix: str | None = None) -> DataFrame:
+    a1, a2, d = _pair(spark, root, author1, author2, depth_max, suffix)
+    return traverse.collab_path(_graph(spark, root, suffix), a1, a2, d)
 
 
 def path_evidence(spark: SparkSession, root: str, author1: str | None = None, author2: str | None = None,
-                  depth_max: int | None = None) -> DataFrame:
-    a1, a2, d = _pair(spark, root, author1, author2, depth_max)
-    return traverse.path_evidence(_graph(spark, root), a1, a2, d)
+                  depth_max: int | None = None, suffix: str | None = None) -> DataFrame:
+    a1, a2, d = _pair(spark, root, author1, author2, depth_max, suffix)
+    return traverse.path_evidence(_graph(spark, root, suffix), a1, a2, d)
 
 
 def distance_report(spark: SparkSession, root: str, author1: str | None = None, author2: str | None = None,
-                    depth_max: int | None = None) -> DataFrame:
-    a1, a2, d = _pair(spark, root, author1, author2, depth_max)
-    return traverse.distance_report(_graph(spark, root), a1, a2, d)
+                    depth_max: int | None = None, suffix: str | None = None) -> DataFrame:
+    a1, a2, d = _pair(spark, root, author1, author2, depth_max, suffix)
+    return traverse.distance_report(_graph(spark, root, suffix), a1, a2, d)
 
 
-def batch_distance(spark: SparkSession, root: str) -> DataFrame:
-    return traverse.batch_distance(_graph(spark, root), tables.distance_requests(spark, root))
+def batch_distance(spark: SparkSession, root: str, suffix: str | None = None) -> DataFrame:
+    return traverse.batch_distance(_graph(spark, root, suffix), tables.distance_requests(spark, root))
 
 
 def distance_histogram(spark: SparkSession, root: str) -> DataFrame:

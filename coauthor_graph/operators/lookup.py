@@ -3,7 +3,8 @@
 These are filters and projections; Catalyst pushes the equality and OR
 predicates into the Parquet scan, and graphs written by
 :mod:`coauthor_graph.sources.storage` are sorted on ``id`` and ``src`` so
-row-group statistics let most of the file be skipped.
+row-group statistics let most of the file be skipped. Lookups by ``dest`` skip as
+much where they are given the copy of the edges in that order (``by_dest``).
 """
 
 from __future__ import annotations
@@ -44,12 +45,13 @@ def in_neighbors(collabs: DataFrame, author_id: int) -> DataFrame:
     return collabs.where(F.col("dest") == F.lit(author_id)).select("src", "paper_id", "title")
 
 
-def incident_collabs(collabs: DataFrame, author_id: int) -> DataFrame:
+def incident_collabs(collabs: DataFrame, author_id: int, by_dest: DataFrame | None = None) -> DataFrame:
     """Every edge row touching the author; a self-loop appears once."""
-    a = F.lit(author_id)
-    return collabs.where((F.col("src") == a) | (F.col("dest") == a)).select(
-        "src", "dest", "paper_id", "title"
-    )
+    at_src, at_dest = F.col("src") == F.lit(author_id), F.col("dest") == F.lit(author_id)
+    columns = ["src", "dest", "paper_id", "title"]
+    if by_dest is None:
+        return collabs.where(at_src | at_dest).select(columns)
+    return collabs.where(at_src).select(columns).unionAll(by_dest.where(at_dest & ~at_src).select(columns))
 
 
 def joint_papers(collabs: DataFrame, a: int, b: int) -> DataFrame:
@@ -59,7 +61,7 @@ def joint_papers(collabs: DataFrame, a: int, b: int) -> DataFrame:
     return collabs.where(cond).select("src", "dest", "paper_id", "title")
 
 
-def coauthors(collabs: DataFrame, author_id: int | None = None) -> DataFrame:
+def coauthors(collabs: DataFrame, author_id: int | None = None, by_dest: DataFrame | None = None) -> DataFrame:
     """Distinct co-authors of one author in both edge directions, excluding the author.
 
     With no id this is the whole undirected relation as ``u, v``.
@@ -68,13 +70,8 @@ def coauthors(collabs: DataFrame, author_id: int | None = None) -> DataFrame:
         from coauthor_graph.operators.build import adjacency
 
         return adjacency(collabs)
-    a = F.lit(author_id)
-    other = F.when(F.col("src") == a, F.col("dest")).otherwise(F.col("src"))
-    return (
-        collabs.where(((F.col("src") == a) | (F.col("dest") == a)) & (F.col("src") != F.col("dest")))
-        .select(other.alias("coauthor"))
-        .distinct()
-    )
+    other = F.when(F.col("src") == F.lit(author_id), F.col("dest")).otherwise(F.col("src"))
+    return incident_collabs(collabs, author_id, by_dest).where("src <> dest").select(other.alias("coauthor")).distinct()
 
 
 def named_collabs(collabs: DataFrame, authors: DataFrame) -> DataFrame:

@@ -36,9 +36,12 @@ and a frontier row of a hub is copied once per salt before the join.
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +51,7 @@ from coauthor_graph.operators.build import vertices as vertices_of
 from coauthor_graph.operators.components import connected_components
 from coauthor_graph.session import checkpoint_counted as checkpoint_with_metrics
 from coauthor_graph.session import checkpoint_partitioned, ensure_checkpoint_dir
+from coauthor_graph.sources import storage
 
 DEFAULT_DEPTH = 3
 
@@ -90,13 +94,11 @@ class Graph:
         return self.authors.sparkSession
 
 
-def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None = None,
-                  rows_per_salt: int = ADJ_ROWS_PER_SALT) -> Graph:
-    """Build the adjacency once, partitioned on ``(u, salt)``, and checkpoint it, the hubs and the vertices."""
-    spark = authors.sparkSession
-    ensure_checkpoint_dir(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+LINKS_SCHEMA, LINK_KEYS = "u BIGINT, v BIGINT, salt INT", ("u", "salt")
+
+
+def _salted(collabs: DataFrame, rows_per_salt: int) -> tuple[DataFrame, DataFrame]:
+    """The adjacency with salts, and the hubs."""
     links = adjacency_of(collabs).checkpoint()
     salts = F.ceil(F.col("degree") / F.lit(rows_per_salt)).cast("int")
     hubs = (
@@ -106,13 +108,59 @@ def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None
         .checkpoint()
     )
     salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("v"), F.col("salts")))
-    adj = (
-        links.join(F.broadcast(hubs), "u", "left")
-        .select("u", "v", salt.cast("int").alias("salt"))
-    )
-    adj = checkpoint_partitioned(adj, partitions, "u", "salt")
-    verts = vertices_of(authors, collabs).checkpoint()
-    return Graph(authors, collabs, verts, adj, hubs)
+    return links.join(F.broadcast(hubs), "u", "left").select("u", "v", salt.cast("int").alias("salt")), hubs
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def prepare_graph(authors: DataFrame, collabs: DataFrame, partitions: int | None = None,
+                  rows_per_salt: int = ADJ_ROWS_PER_SALT) -> Graph:
+    """Build the adjacency once, partitioned on ``(u, salt)``, and checkpoint it, the hubs and the vertices."""
+    spark = authors.sparkSession
+    ensure_checkpoint_dir(spark)
+    adj, hubs = _salted(collabs, rows_per_salt)
+    adj = checkpoint_partitioned(adj, partitions or _partitions(spark), *LINK_KEYS)
+    return Graph(authors, collabs, vertices_of(authors, collabs).checkpoint(), adj, hubs)
+
+
+def save_links(authors: DataFrame, collabs: DataFrame, root: str, suffix: str, partitions: int | None = None,
+               rows_per_salt: int = ADJ_ROWS_PER_SALT) -> None:
+    """Save the adjacency, hubs and vertices of a saved graph beside it, for :func:`open_graph`."""
+    spark = authors.sparkSession
+    ensure_checkpoint_dir(spark)
+    buckets = partitions or _partitions(spark)
+    adj, hubs = _salted(collabs, rows_per_salt)
+    # The folder is new each time; the last table written names it, so that a save that stops halfway isn't opened.
+    name = f"links-{suffix}-{uuid.uuid4().hex[:12]}"
+    folder = os.path.join(root, name)
+    storage.bucketed_table(spark, os.path.join(folder, "links"), LINKS_SCHEMA, LINK_KEYS, buckets, adj)
+    hubs.write.parquet(os.path.join(folder, "hubs"))
+    vertices_of(authors, collabs).write.parquet(os.path.join(folder, "vertices"))
+    saved = spark.createDataFrame([(name, buckets)], "folder string, buckets int")
+    saved.write.mode("overwrite").parquet(os.path.join(root, f"links-{suffix}.parquet"))
+
+
+def open_graph(spark: SparkSession, root: str, suffix: str) -> Graph:
+    """Open a saved graph by name, ready for searches.
+
+    The first time, its adjacency is saved beside it, in buckets. From then on no
+    search, in this session or another, shuffles the edges.
+    """
+    authors, collabs = storage.graph_read(spark, root, suffix)
+    where = os.path.join(root, f"links-{suffix}.parquet")
+    try:
+        saved = spark.read.parquet(where).first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        save_links(authors, collabs, root, suffix)
+        saved = spark.read.parquet(where).first()
+    folder = os.path.join(root, saved["folder"])
+    vertices, hubs = (spark.read.parquet(os.path.join(folder, name)) for name in ("vertices", "hubs"))
+    links = storage.bucketed_table(spark, os.path.join(folder, "links"), LINKS_SCHEMA, LINK_KEYS, saved["buckets"])
+    return Graph(authors, collabs, vertices, links, hubs)
 
 
 @dataclass
@@ -368,22 +416,26 @@ def hop_evidence(graph: Graph, path: list[int] | None) -> DataFrame:
     edge rows are filtered map side.
     """
     spark = graph.spark
-    hops = [(h, int(path[h - 1]), int(path[h])) for h in range(1, len(path or []))]
-    return edges_of_hops(graph, F.broadcast(spark.createDataFrame(hops, "hop int, from_id bigint, to_id bigint")))
+    ids = [int(i) for i in path or []]
+    hops = spark.createDataFrame([(h, ids[h - 1], ids[h]) for h in range(1, len(ids))], "hop int, from_id bigint, to_id bigint")
+    # Told by their ids, the row groups without these authors are skipped.
+    edges = graph.collabs.where(F.col("src").isin(ids) & F.col("dest").isin(ids))
+    names = graph.authors.where(F.col("id").isin(ids))
+    return edges_of_hops(edges, names, F.broadcast(hops))
 
 
-def edges_of_hops(graph: Graph, hops: DataFrame) -> DataFrame:
+def edges_of_hops(collabs: DataFrame, authors: DataFrame, hops: DataFrame) -> DataFrame:
     """The columns of ``hops`` (``from_id, to_id`` among them) with every edge row between the two ids.
 
     Adds ``author_1, author_2, title, paper_id``, the names in stored order.
     """
     ends = hops.withColumns({"lo": F.least("from_id", "to_id"), "hi": F.greatest("from_id", "to_id")})
-    edges = graph.collabs.select(
+    edges = collabs.select(
         "src", "dest", "paper_id", "title",
         F.least("src", "dest").alias("lo"), F.greatest("src", "dest").alias("hi"),
     )
     joined = edges.join(ends, ["lo", "hi"])
-    names = graph.authors.select("id", "name")
+    names = authors.select("id", "name")
     a1 = names.select(F.col("id").alias("src"), F.col("name").alias("author_1"))
     a2 = names.select(F.col("id").alias("dest"), F.col("name").alias("author_2"))
     return (

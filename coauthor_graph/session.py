@@ -105,12 +105,12 @@ def checkpoint_counted(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict
 
 
 def write_parquet_counted(df: DataFrame, path: str, sort_key: str | None = None,
-                          *metrics: Column) -> dict:
+                          *metrics: Column, options: dict[str, str] | None = None) -> dict:
     """Overwrite ``path`` with ``df``; return ``rows`` and any named ``metrics`` of what was written."""
     marked, obs = _observed(df, metrics)
     if sort_key is not None:
         marked = marked.sortWithinPartitions(sort_key)
-    marked.write.mode("overwrite").parquet(path)
+    marked.write.mode("overwrite").options(**(options or {})).parquet(path)
     return {k: (0 if v is None else v) for k, v in obs.get.items()}
 
 

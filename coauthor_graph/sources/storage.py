@@ -1,13 +1,17 @@
-"""Saving and loading a graph as two Parquet tables.
+"""Saving and loading a graph as Parquet tables.
 
 A dataset is named from the search text and the number of papers ingested:
 ``authors-<label>-total<n>.parquet`` and ``collab-<label>-total<n>.parquet``,
 with colons removed from the label. Files are sorted within partitions on
 ``id`` and ``src`` so that point lookups skip row groups by their statistics.
+Names have Bloom filters, which tell row groups without a name apart. The edges
+are kept a second time in the order of ``dest`` (``collab-by-dest-...``), so that
+an author's edges are found quickly from either end.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -50,26 +54,40 @@ def standard_edges(df: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, sort_key: str) -> int:
+def by_dest_path(root: str, suffix: str) -> str:
+    return os.path.join(root, f"collab-by-dest-{suffix}.parquet")
+
+
+#: Parquet options for Bloom filters on names, as large as the names of a row group need.
+NAME_FILTERS = {"parquet.bloom.filter.enabled#name": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+                "parquet.bloom.filter.max.bytes": str(8 << 20)}
+
+
+def write_table(df: DataFrame, path: str, sort_key: str, options: dict[str, str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` and return the number of rows written.
 
     The count is observed by the write job itself, not read back.
     """
-    return int(write_parquet_counted(df, path, sort_key)["rows"])
+    return int(write_parquet_counted(df, path, sort_key, options=options)["rows"])
 
 
 def graph_write(authors: DataFrame, collabs: DataFrame, root: str, label: str = "all",
-                n: int | None = None) -> DataFrame:
+                n: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Write both tables, replacing what was there; one row per table: ``table, path, rows``.
 
     ``n`` defaults to the number of distinct paper ids among the edges.
+    ``options`` are further Parquet options, such as the size of row groups.
     """
     spark = authors.sparkSession
     if n is None:
         n = collabs.agg(F.count_distinct("paper_id")).first()[0]
-    a_path, c_path = graph_paths(root, dataset_suffix(label, n))
-    a_rows = write_table(standard_authors(authors), a_path, "id")
-    c_rows = write_table(standard_edges(collabs), c_path, "src")
+    suffix, options = dataset_suffix(label, n), options or {}
+    a_path, c_path = graph_paths(root, suffix)
+    a_rows = write_table(standard_authors(authors), a_path, "id", NAME_FILTERS | options)
+    c_rows = write_table(standard_edges(collabs), c_path, "src", options)
+    # Ranges of both ends, as one author can hold a large share of the edges.
+    by_dest = standard_edges(collabs).repartitionByRange("dest", "src").sortWithinPartitions("dest", "src")
+    by_dest.write.mode("overwrite").options(**options).parquet(by_dest_path(root, suffix))
     return spark.createDataFrame(
         [("authors", a_path, a_rows), ("collabs", c_path, c_rows)],
         "table string, path string, rows bigint",
@@ -90,6 +108,26 @@ def graph_read(spark: SparkSession, root: str, suffix: str) -> tuple[DataFrame,
             standard_edges(_read(spark, c_path, "edge")))
 
 
+def read_by_dest(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """The edges that :func:`graph_write` saved in the order of ``dest``."""
+    return standard_edges(_read(spark, by_dest_path(root, suffix), "edge"))
+
+
+def bucketed_table(spark: SparkSession, path: str, schema: str, keys: tuple[str, ...], buckets: int,
+                   rows: DataFrame | None = None) -> DataFrame:
+    """Open the bucketed table at ``path``, in this or another session; joins on ``keys`` don't shuffle it.
+
+    ``rows`` are added to it first, one file for each bucket.
+    """
+    name, by = f"saved_{hashlib.sha256(path.encode()).hexdigest()[:24]}", ", ".join(keys)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet "
+              f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{location}'")
+    if rows is not None:
+        rows.repartition(buckets, *keys).select(spark.table(name).columns).write.insertInto(name)
+    return spark.table(name)
+
+
 def read_graph_files(spark: SparkSession, authors_path: str, collabs_path: str) -> tuple[DataFrame, DataFrame]:
     """Load a graph from two explicit table paths, in the standard schema."""
     return (standard_authors(_read(spark, authors_path, "author")),
