@@ -3,9 +3,11 @@
 The paths of each host form a tree of segments. Segments that vary (those with
 a digit, and all children of a node with many rare ones) become wildcards, so
 that pages of one kind share a template. The urls that a rule decides label the
-templates; branches of a host that the labels can't tell apart are merged. A
-template is blocked if the smoothed share of blocked urls among its labelled
-ones is high enough.
+templates. Branches of a host (by first segment) are merged if the forms of all
+their urls are too alike to tell them apart; labelled or not, they then share
+their labels. A template is blocked if the smoothed share of blocked urls is high
+enough: that of its own labels, drawn towards that of its merged branches, and
+this towards that of the same template on all hosts.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com"
 MANY_CHILDREN, RARE_CHILD = 20, 3
 #: Urls that the wider estimate counts for, the share from which a template is blocked, and standard errors that set branches apart.
 PRIOR, BLOCK_FROM, APART = 4.0, 0.9, 2.0
+#: Segments of a path that a template tells apart; all that follow are one wildcard.
+DEPTH = 32
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,21 +66,27 @@ def learn_templates(urls: DataFrame) -> DataFrame:
                  .select("host", "shape", F.array_join(F.col("path.segment"), "/").alias("template")))
     known = shapes.join(templates, ["host", "shape"]).checkpoint()
 
-    counts = known.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    # Branches of one host with as many segments: those whose share is no different from their common one take the common counts.
-    level = F.size(F.split("template", "/")).alias("level")
-    common = (counts.groupBy("host", level).agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")))
-    share = F.try_divide("all_blocked", "all_labelled")
-    error = F.sqrt(F.try_divide(share * (1 - share), F.col("labelled")))
-    alike = (F.col("labelled") > 0) & (F.abs(F.try_divide("blocked", "labelled") - share) <= APART * error)
-    merged = (counts.withColumn("level", F.size(F.split("template", "/"))).join(common, ["host", "level"])
-              .select("host", "template", F.when(alike, F.col("all_labelled")).otherwise(F.col("labelled")).alias("labelled"),
-                      F.when(alike, F.col("all_blocked")).otherwise(F.col("blocked")).alias("blocked")))
-    # The wider estimate is that of the same template on all hosts; one without labels is as likely good as bad.
+    counts = known.groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("n", "labelled", "blocked")))
+    # The form of a url within its branch: its depth, wildcards and ending, without its words.
+    within = F.regexp_replace("template", "^/?[^/]*+", "")
+    counts = counts.select("*", F.substring_index(F.ltrim("template", F.lit("/")), "/", 1).alias("branch"),
+                           F.regexp_replace(within, "[^/.*]++", "w").alias("form")).checkpoint()
+    forms = counts.groupBy("host", "branch", "form").agg(F.sum("n").alias("n")).checkpoint()
+    usual = forms.groupBy("host", "form").agg(F.sum("n").alias("usual"))
+    hosts = usual.groupBy("host").agg(F.sum("usual").alias("urls"), (F.count(F.lit(1)) - 1).alias("free"))
+    # Chi-squared against the host's forms; those that a branch lacks need no row of their own.
+    surprise = F.sum(F.col("n") * F.col("n") / F.col("usual")) * F.first("urls") / F.sum("n") - F.sum("n")
+    alike = surprise <= F.first("free") + APART * F.sqrt(2 * F.first("free")) + 1e-6
+    branches = forms.join(usual, ["host", "form"]).join(hosts, "host").groupBy("host", "branch").agg(alike.alias("alike"))
+    group = F.when(F.col("alike"), F.lit(None)).otherwise(F.col("branch"))
+    placed = counts.join(branches, ["host", "branch"]).withColumn("group", F.coalesce(F.concat(F.lit("/"), group), F.lit(""))).checkpoint()
+    merged = placed.groupBy("host", "group").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
+    # One without labels anywhere is as likely good as bad.
     anywhere = counts.groupBy("template").agg(
         ((F.sum("blocked") + PRIOR / 2) / (F.sum("labelled") + PRIOR)).alias("anywhere")).checkpoint()
-    shares = merged.join(anywhere, "template").select(
-        "host", "template", ((F.col("blocked") + PRIOR * F.col("anywhere")) / (F.col("labelled") + PRIOR)).alias("blocked_share"))
+    wider = (F.col("all_blocked") + PRIOR * F.col("anywhere")) / (F.col("all_labelled") + PRIOR)
+    shares = placed.join(merged, ["host", "group"]).join(anywhere, "template").select(
+        "host", "template", ((F.col("blocked") + PRIOR * wider) / (F.col("labelled") + PRIOR)).alias("blocked_share"))
     return known.select("host", "shape", "template").join(shares, ["host", "template"]).checkpoint()
 
 
@@ -93,7 +103,10 @@ def judge(pages: DataFrame, url: str = "url", rules: tuple = RULES) -> DataFrame
     read = pages.select(*(c for c in pages.columns if c not in added), host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     # A segment with a digit is a number, date or key: a wildcard from the start, but for its ending.
-    shape = F.regexp_replace(F.rtrim(F.col("path"), F.lit("/")), "[^/.]*[0-9][^/.]*", "*")
+    # Matches begin where a segment or its ending does, so that each character is looked at once.
+    shape = F.regexp_replace(F.rtrim(F.col("path"), F.lit("/")), "(?<![^/.])[^/.0-9]*+[0-9][^/.]*+", "*")
+    top = F.substring_index(shape, "/", DEPTH)
+    shape = F.when(top == shape, shape).otherwise(F.concat(top, F.lit("/*")))
     read = read.withColumns({"rule": rule, "verdict": verdict, "_shape": shape})
     learnt = learn_templates(read.select("host", F.col("_shape").alias("shape"), "verdict")).withColumnRenamed("shape", "_shape")
     by_template = F.when(F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow")
