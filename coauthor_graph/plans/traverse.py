@@ -273,12 +273,15 @@ def pair_answers(graph: Graph, pairs: DataFrame, with_paths: bool = False) -> Da
             met = met.groupBy("id1", "id2").agg(F.min(F.struct("distance", path.alias("path"))).alias("best")).select("id1", "id2", "best.*")
         else:
             met = met.groupBy("id1", "id2").agg(F.min("distance").alias("distance"))
-        found.append(met.checkpoint())
         # A pair without a new vertex on either side can't meet any more.
-        reached = levels[-1].select("source").distinct()
-        open_pairs, left = checkpoint_counted(
-            open_pairs.where(F.col("limit") > 2 * step).join(found[-1], ["id1", "id2"], "left_anti")
-            .join(reached.toDF("busy"), "busy", "left_semi").join(reached.toDF("other"), "other", "left_semi"))
+        grew = levels[-1].select("source", F.lit(True).alias("grew")).distinct()
+        more = F.col("distance").isNull() & (F.col("limit") > 2 * step) & F.col("busy_grew") & F.col("other_grew")
+        judged, counts = checkpoint_with_metrics(
+            open_pairs.join(met, ["id1", "id2"], "left").join(grew.toDF("busy", "busy_grew"), "busy", "left")
+            .join(grew.toDF("other", "other_grew"), "other", "left").withColumn("more", F.coalesce(more, F.lit(False))),
+            F.count_if("more").alias("more"))
+        found.append(judged.where("distance is not null").select("id1", "id2", "distance", *([PATH] if with_paths else [])))
+        open_pairs, left = judged.where("more").select(open_pairs.columns), counts["more"]
     if found:
         return reduce(DataFrame.unionByName, found)
     return pairs.select("id1", "id2", F.lit(None).cast("int").alias("distance"), *([F.array("id1").alias("path")] if with_paths else [])).limit(0)
