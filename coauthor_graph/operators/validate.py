@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import ABS_MARKER
+from coauthor_graph.session import checkpoint_counted, ensure_checkpoint_dir
+
+#: Up to so many unknown ids are sent to all tasks that read the edges.
+IDS_SENT = 1 << 20
 
 
 def _one_row(spark, values: dict[str, int]) -> DataFrame:
@@ -24,15 +28,16 @@ def graph_validate(authors: DataFrame, collabs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("src") == F.col("dest"), 1).otherwise(0)).alias("self_loops"),
         F.count_distinct(F.struct("src", "dest", "paper_id", "title")).alias("distinct_rows"),
     ).first()
-    ids = authors.select("id").distinct()
-    src_known = ids.select(F.col("id").alias("src"), F.lit(True).alias("src_known"))
-    dest_known = ids.select(F.col("id").alias("dest"), F.lit(True).alias("dest_known"))
+    # The ids that the dictionary lacks are few; looked for among the different ends first, they spare
+    # the edge rows, of which one author can hold a large share, a join with the whole dictionary.
+    ensure_checkpoint_dir(authors.sparkSession)
+    ends = collabs.select(F.explode(F.array("src", "dest")).alias("id")).distinct().checkpoint()
+    unknown, found = checkpoint_counted(ends.join(authors.select("id"), "id", "left_anti"))
+    sent = F.broadcast(unknown) if found["rows"] <= IDS_SENT else unknown
+    no_src, no_dest = (sent.select(F.col("id").alias(end), F.lit(True).alias(f"no_{end}")) for end in ("src", "dest"))
     dangling = (
-        collabs.select("src", "dest")
-        .join(src_known, "src", "left")
-        .join(dest_known, "dest", "left")
-        .where(F.col("src_known").isNull() | F.col("dest_known").isNull())
-        .count()
+        collabs.select("src", "dest").join(no_src, "src", "left").join(no_dest, "dest", "left")
+        .where("no_src or no_dest or src is null or dest is null").count()
     )
     author_stats = authors.agg(
         F.count(F.lit(1)).alias("authors"),
@@ -41,7 +46,6 @@ def graph_validate(authors: DataFrame, collabs: DataFrame) -> DataFrame:
     duplicate_names = (
         authors.groupBy("name").agg(F.count_distinct("id").alias("n")).where(F.col("n") > 1).count()
     )
-    ends = collabs.select(F.explode(F.array("src", "dest")).alias("id")).distinct()
     isolated = authors.select("id").distinct().join(ends, "id", "left_anti").count()
     return _one_row(authors.sparkSession, {
         "authors": author_stats["authors"],
