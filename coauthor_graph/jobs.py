@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import paper_id as paper_id_col
-from coauthor_graph.operators import build, lookup, search, stats, validate, versions
-from coauthor_graph.plans import harvest, query_text, traverse
+from coauthor_graph.operators import build, lookup, people, search, stats, validate, versions
+from coauthor_graph.plans import closeness, harvest, query_text, refresh, traverse
 from coauthor_graph.session import ensure_checkpoint_dir, scratch_path
 from coauthor_graph.sources import feeds, storage, tables
 from coauthor_graph.streaming import jobs as streams
@@ -164,6 +164,10 @@ def harvest_progress(spark: SparkSession, root: str, request: int = -1) -> DataF
     return harvest.harvest_progress(tables.feed_pages(spark, root), request)
 
 
+def harvest_requests(spark: SparkSession, root: str, request: int = -1, batch: int = 1000) -> DataFrame:
+    return harvest.harvest_requests(tables.feed_pages(spark, root), request, batch)
+
+
 def harvest_build_graph(spark: SparkSession, root: str, search_query: str = "all", request: int = -1,
                         out_root: str | None = None) -> DataFrame:
     ensure_checkpoint_dir(spark)
@@ -235,6 +239,10 @@ def graph_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate.graph_validate(tables.saved_authors(spark, root), tables.saved_collabs(spark, root))
 
 
+def graph_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return validate.graph_reconcile(tables.saved_authors(spark, root), tables.saved_collabs(spark, root), tables.deliveries(spark, root))
+
+
 def author_by_name(spark: SparkSession, root: str, name: str | None = None, suffix: str | None = None) -> DataFrame:
     authors = _saved(spark, root, suffix)[0]
     if name is None:
@@ -306,6 +314,10 @@ def approx_coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_coauthor_pairs(tables.papers(spark, root))
 
 
+def category_gain(spark: SparkSession, root: str) -> DataFrame:
+    return stats.category_gain(tables.papers(spark, root))
+
+
 def papers_validate(spark: SparkSession, root: str) -> DataFrame:
     return validate.papers_validate(tables.papers(spark, root))
 
@@ -503,6 +515,23 @@ def graph_refresh(spark: SparkSession, root: str, out_root: str | None = None) -
     return spark.read.parquet(collabs_path)
 
 
+def merge_spellings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the merged dictionary, the edges and what became of the saved ids; returns the edges."""
+    ensure_checkpoint_dir(spark)
+    out_root = out_root or scratch_path(spark, "merge-spellings")
+    merged = people.merge_spellings(tables.saved_authors(spark, root), tables.saved_collabs(spark, root), tables.papers(spark, root))
+    authors_path, collabs_path = storage.graph_paths(out_root, "merged")
+    storage.write_table(merged.authors, authors_path, "id")
+    storage.write_table(merged.merged_ids, os.path.join(out_root, "merged-ids.parquet"), "id")
+    storage.write_table(merged.collabs, collabs_path, "src")
+    return spark.read.parquet(collabs_path)
+
+
+def refreshed_distances(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refreshed_distances(tables.saved_authors(spark, root), tables.saved_collabs(spark, root),
+                                       tables.deliveries(spark, root), tables.distance_requests(spark, root))
+
+
 def dedup_papers(spark: SparkSession, root: str) -> DataFrame:
     return build.dedup_papers(tables.papers(spark, root))
 
@@ -529,3 +558,7 @@ def collab_components(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_mean_distance(spark: SparkSession, root: str) -> DataFrame:
     return traverse.approx_mean_distance(_graph(spark, root))
+
+
+def author_closeness(spark: SparkSession, root: str) -> DataFrame:
+    return closeness.author_closeness(_graph(spark, root))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import name_key
+from coauthor_graph.operators.search import SIX_CATEGORIES
 
 # Relative standard deviation asked of the HyperLogLog++ sketches; the
 # promised bound of 2% is four standard deviations away.
@@ -160,6 +161,38 @@ def author_dictionary_normalized(papers: DataFrame) -> DataFrame:
     return number_rows(per_key, ["first_seq", "first_pos"], "id").select("id", "name_key", "name", "variants")
 
 
+def _name_pairs(rows: DataFrame, *keep: str) -> DataFrame:
+    """Unordered pairs ``a < b`` of different names that share a byline, with the columns of ``keep``."""
+    first = rows.select(*keep, "names", F.posexplode("names").alias("i", "one"))
+    pairs = first.select(*keep, "one", F.explode(F.slice(F.col("names"), F.col("i") + 2, F.size("names"))).alias("two"))
+    return pairs.select(*keep, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+
+
+def category_gain(papers: DataFrame, main: tuple[str, ...] = SIX_CATEGORIES) -> DataFrame:
+    """What every further category would add to the papers of ``main``: ``category, papers, authors, pairs``.
+
+    Counts the papers outside the main dataset that hold the category, and the
+    names and pairs of co-authors in their bylines that no paper of the main
+    dataset has. Each category is judged alone; one that is only found together
+    with the main categories gets zeros.
+    """
+    rows = papers.where("categories is not null").select(
+        F.array_distinct(F.array_compact("categories")).alias("category"), F.array_distinct(F.array_compact("authors")).alias("names"),
+        F.coalesce(F.arrays_overlap("categories", F.array(*map(F.lit, main))), F.lit(False)).alias("is_main"))
+    old, new = rows.where("is_main"), rows.where("not is_main")
+    held = rows.select(F.explode("category").alias("category"), (~F.col("is_main")).cast("bigint").alias("papers"))
+    # Repeats go before the comparison with the main dataset, so that a prolific author has one row for each category.
+    names = new.select("category", F.explode("names").alias("name")).select(F.explode("category").alias("category"), "name").distinct()
+    pairs = _name_pairs(new, "category").select(F.explode("category").alias("category"), "a", "b").distinct()
+    gains = [
+        held.where(~F.col("category").isin(*main)).groupBy("category").agg(F.sum("papers").alias("papers")),
+        names.join(old.select(F.explode("names").alias("name")).distinct(), "name", "left_anti").groupBy("category").agg(F.count(F.lit(1)).alias("authors")),
+        pairs.join(_name_pairs(old).distinct(), ["a", "b"], "left_anti").groupBy("category").agg(F.count(F.lit(1)).alias("pairs")),
+    ]
+    found = gains[0].join(gains[1], "category", "left").join(gains[2], "category", "left")
+    return found.select("category", "papers", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("authors", "pairs")))
+
+
 # --- reference SQL (DuckDB, over the input tables as views) ---------------------------------
 
 GRAPH_COUNTS_SQL = (
@@ -207,3 +240,19 @@ AUTHOR_DICTIONARY_NORMALIZED_SQL = (
     "count(distinct name)::int as variants from k where name_key <> '' group by name_key) "
     "select (row_number() over (order by first) - 1)::bigint as id, name_key, name, variants from g"
 )
+
+CATEGORY_GAIN_SQL = (
+    "with p as (select seq, categories, authors, coalesce(list_has_any(categories, " + str(list(SIX_CATEGORIES)) + "), false) as is_main "
+    "from papers where categories is not null), "
+    "held as (select distinct seq, is_main, unnest(categories) as category from p), "
+    "names as (select distinct seq, is_main, unnest(authors) as name from p), "
+    "pairs as (select x.seq, x.is_main, x.name as a, y.name as b from names x join names y on x.seq = y.seq and x.name < y.name), "
+    "gained_papers as (select category, count(*) filter (not is_main) as papers from held group by category), "
+    "gained_names as (select category, count(distinct name) as authors from held join names n using (seq) "
+    "where not n.is_main and name is not null and name not in (select name from names where is_main and name is not null) group by category), "
+    "gained_pairs as (select category, count(distinct (a, b)) as pairs from held join pairs q using (seq) "
+    "where not q.is_main and (a, b) not in (select (a, b) from pairs where is_main) group by category) "
+    "select category, papers, coalesce(authors, 0) as authors, coalesce(pairs, 0) as pairs from gained_papers "
+    "left join gained_names using (category) left join gained_pairs using (category) "
+    "where category is not null and category not in " + str(SIX_CATEGORIES)
+)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coauthor_graph.functions.text import ABS_MARKER
+from coauthor_graph.functions.text import ABS_MARKER, paper_id
+from coauthor_graph.operators import build
 from coauthor_graph.session import checkpoint_counted, ensure_checkpoint_dir
 
 #: Up to so many unknown ids are sent to all tasks that read the edges.
@@ -59,6 +60,37 @@ def graph_validate(authors: DataFrame, collabs: DataFrame) -> DataFrame:
     })
 
 
+def graph_reconcile(authors: DataFrame, collabs: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per paper, the edges its deliveries should have left in the graph against those it has.
+
+    Returns ``paper_id, expected, saved, missing, surplus, status`` for every paper
+    with an edge on either side. Edges match one to one on both ids and the paper.
+    A name that the dictionary lacks, or a NULL one, still leads to expected
+    edges, which are then missing. ``status`` is ``unsaved`` (no saved edge),
+    ``unlogged`` (no expected one), ``equal`` or ``differs``.
+
+    Only the pairs of known names are made; how many edges a byline should give
+    follows from its length.
+    """
+    logged = deliveries.where("entry_id is not null and size(authors) > 1")
+    names = F.size("authors").cast("bigint")
+    expected = logged.select(paper_id("entry_id").alias("paper_id"), F.expr("0L").alias("saved"), F.expr("0L").alias("matched"),
+                             (names * (names - 1) / 2).cast("bigint").alias("expected"))
+    known = build.pairs_from_ids(build.bylines_as_ids(logged, build.smallest_ids(authors)))
+    ends = ["src", "dest", "paper_id"]
+    edges = (known.select(*ends, F.lit(1).alias("due"), F.lit(0).alias("there"))
+             .unionByName(collabs.select(*ends, F.lit(0).alias("due"), F.lit(1).alias("there")))
+             .groupBy(ends).agg(F.sum("due").alias("due"), F.sum("there").alias("saved"))
+             .select("paper_id", "saved", F.least("due", "saved").alias("matched"), F.expr("0L").alias("expected")))
+    status = (F.when(F.col("saved") == 0, "unsaved").when(F.col("expected") == 0, "unlogged")
+              .when((F.col("missing") == 0) & (F.col("surplus") == 0), "equal").otherwise("differs"))
+    return (expected.unionByName(edges).groupBy("paper_id")
+            .agg(*(F.sum(c).alias(c) for c in ("expected", "saved", "matched")))
+            .select("paper_id", "expected", "saved", (F.col("expected") - F.col("matched")).alias("missing"),
+                    (F.col("saved") - F.col("matched")).alias("surplus"))
+            .withColumn("status", status))
+
+
 def papers_validate(papers: DataFrame) -> DataFrame:
     """Defects of harvested metadata that change ids, edges and searches."""
     spark = papers.sparkSession
@@ -130,3 +162,17 @@ PAPERS_VALIDATE_SQL = (
     "count(*) filter (where len(list_distinct(authors)) < len(authors)) as repeated_names, "
     "count(*) filter (where coalesce(len(authors), 0) > 100) as large_bylines from papers"
 )
+
+GRAPH_RECONCILE_SQL = (
+    "with logged as (select seq, " + build.PAPER_ID_SQL_EXPR + " as paper_id, generate_subscripts(authors, 1) as pos, unnest(authors) as name "
+    "from deliveries where entry_id is not null), "
+    "known as (select name, min(id) as id from saved_authors group by name), "
+    "ends as (select l.seq, l.paper_id, l.pos, k.id from logged l left join known k on k.name = l.name), "
+    "due as (select a.paper_id, a.id as src, b.id as dest, count(*) as n from ends a join ends b on a.seq = b.seq and a.pos < b.pos group by all), "
+    "there as (select paper_id, src, dest, count(*) as n from saved_collabs group by all), "
+    "both_sides as (select coalesce(d.paper_id, t.paper_id) as paper_id, coalesce(d.n, 0) as due, coalesce(t.n, 0) as there "
+    "from due d full join there t on d.paper_id = t.paper_id and d.src = t.src and d.dest = t.dest), "
+    "papers_ as (select paper_id, sum(due)::bigint as expected, sum(there)::bigint as saved, sum(greatest(due - there, 0))::bigint as missing, "
+    "sum(greatest(there - due, 0))::bigint as surplus from both_sides group by paper_id) "
+    "select *, case when saved = 0 then 'unsaved' when expected = 0 then 'unlogged' when missing + surplus = 0 then 'equal' else 'differs' end as status from papers_"
+)

@@ -5,7 +5,7 @@ collects them. They are written for DuckDB over the input tables registered
 as views under their names, and the tests compare each job with its SQL.
 """
 
-from coauthor_graph.operators import build, lookup, search, stats, validate, versions
+from coauthor_graph.operators import build, lookup, people, search, stats, validate, versions
 from coauthor_graph.sources import storage
 
 ORACLE_SQL: dict[str, str] = {
@@ -55,4 +55,7 @@ ORACLE_SQL: dict[str, str] = {
     "paper_versions": versions.PAPER_VERSIONS_SQL,
     "author_first_papers": versions.AUTHOR_FIRST_PAPERS_SQL,
     "graph_refresh": versions.GRAPH_REFRESH_SQL,
+    "graph_reconcile": validate.GRAPH_RECONCILE_SQL,
+    "category_gain": stats.CATEGORY_GAIN_SQL,
+    "merge_spellings": people.MERGE_SPELLINGS_SQL,
 }

@@ -179,8 +179,8 @@ class Levels:
 PATH, BACK = "path", "back"
 
 
-def _expand(graph: Graph, frontier: DataFrame, ways: tuple[str, ...]) -> DataFrame:
-    """Neighbours of the frontier: ``source, id, limit`` and the ways of the vertex they come from."""
+def neighbours(graph: Graph, frontier: DataFrame, *keep: str) -> DataFrame:
+    """The neighbours ``v`` of every ``id`` of ``frontier``, with the columns of ``keep``."""
     adj = graph.adjacency.alias("a")
     # Copy each hub row of the frontier once per salt, then meet the adjacency
     # on (id, salt), which matches its partitioning: only the frontier moves.
@@ -188,8 +188,12 @@ def _expand(graph: Graph, frontier: DataFrame, ways: tuple[str, ...]) -> DataFra
     copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))
     salted = frontier.join(hubs, "id", "left").withColumn("salt", copies).drop("salts")
     cond = (F.col("f.id") == F.col("a.u")) & (F.col("f.salt") == F.col("a.salt"))
-    return salted.alias("f").join(adj, cond).select(
-        "f.source", F.col("a.v").alias("id"), "f.limit", *(f"f.{way}" for way in ways))
+    return salted.alias("f").join(adj, cond).select("a.v", *(f"f.{c}" for c in keep))
+
+
+def _expand(graph: Graph, frontier: DataFrame, ways: tuple[str, ...]) -> DataFrame:
+    """Neighbours of the frontier: ``source, id, limit`` and the ways of the vertex they come from."""
+    return neighbours(graph, frontier, "source", "limit", *ways).select("source", F.col("v").alias("id"), "limit", *ways)
 
 
 def _first_level(graph: Graph, seeds: DataFrame, ways: tuple[str, ...] = ()) -> DataFrame:
@@ -474,13 +478,8 @@ def distance_report(graph: Graph, author1: str, author2: str, depth_max: int = D
     )
 
 
-def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAULT_DEPTH,
-                   with_paths: bool = False) -> DataFrame:
-    """Distance and status for every row of ``request_id, author1, author2, depth_max``.
-
-    The requested pairs are searched together, from both ends (:func:`pair_answers`).
-    ``with_paths`` adds ``path``: the ids of the chosen chain, NULL unless found.
-    """
+def _answered(graph: Graph, requests: DataFrame, default_depth: int, with_paths: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The requests with ids, those of them between different authors, and the answers to their pairs."""
     names = smallest_ids(graph.authors)
     n1 = names.select(F.col("name").alias("author1"), F.col("id").alias("id1"))
     n2 = names.select(F.col("name").alias("author2"), F.col("id").alias("id2"))
@@ -493,6 +492,27 @@ def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAU
     )
     apart = req.where("id1 <> id2")
     answers = pair_answers(graph, apart.groupBy("id1", "id2").agg(F.max("depth_max").alias("limit")), with_paths).checkpoint()
+    return req, apart, answers
+
+
+def near_distances(graph: Graph, requests: DataFrame, default_depth: int = DEFAULT_DEPTH) -> DataFrame:
+    """The distance alone for every request, NULL where there is none: ``request_id, author1, author2, depth_max, distance``.
+
+    Spares the search that tells why a distance is missing (:func:`batch_distance`).
+    """
+    req, _, answers = _answered(graph, requests, default_depth)
+    distance = F.when(F.col("id1") == F.col("id2"), 0).when(F.col("distance") <= F.col("depth_max"), F.col("distance"))
+    return req.join(answers, ["id1", "id2"], "left").select("request_id", "author1", "author2", "depth_max", distance.cast("int").alias("distance"))
+
+
+def batch_distance(graph: Graph, requests: DataFrame, default_depth: int = DEFAULT_DEPTH,
+                   with_paths: bool = False) -> DataFrame:
+    """Distance and status for every row of ``request_id, author1, author2, depth_max``.
+
+    The requested pairs are searched together, from both ends (:func:`pair_answers`).
+    ``with_paths`` adds ``path``: the ids of the chosen chain, NULL unless found.
+    """
+    req, apart, answers = _answered(graph, requests, default_depth, with_paths)
     missed = apart.join(answers, ["id1", "id2"], "left_anti").select("id1", "id2", F.col("depth_max").alias("limit")).distinct()
     deep = extends_to(graph, missed).select("id1", "id2", F.col("limit").alias("depth_max"), F.lit(True).alias("deep"))
     joined = req.join(answers, ["id1", "id2"], "left").join(deep, ["id1", "id2", "depth_max"], "left")
