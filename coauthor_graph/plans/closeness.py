@@ -30,25 +30,24 @@ def author_closeness(graph: Graph, words: int = WORDS, seed: int = 29) -> DataFr
     ``connected`` is the exact number of other authors that some chain leads to,
     ``mean_distance`` the estimated average of the hops to them, NULL without any.
     """
-    bits = [f"w{i}" for i in range(words)]
     members = collab_components(graph).checkpoint()
     drawn = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("id", F.lit(seed)), "id"))
     sources = members.where("size > 1").withColumn("nth", drawn).where(F.col("nth") <= 64 * words)
-    level = sources.select("id", *(
-        F.expr(f"if((nth - 1) div 64 = {i}, shiftleft(1L, cast((nth - 1) % 64 as int)), 0L)").alias(w) for i, w in enumerate(bits))).checkpoint()
+    own_bit = f"transform(sequence(0, {words - 1}), i -> if((nth - 1) div 64 = i, shiftleft(1L, (nth - 1) % 64), 0L))"
+    level = sources.select("id", F.expr(own_bit).alias("bits")).checkpoint()
+    all_bits = F.array(*(F.bit_or(F.col("bits")[i]) for i in range(words)))
     before, n, hops = level.limit(0), 1, []
     while n:
         # An author next to one at distance d is itself at d - 1, d or d + 1, so two levels tell what is new.
-        reached = neighbours(graph, level, *bits).groupBy(F.col("v").alias("id")).agg(*(F.bit_or(w).alias(w) for w in bits))
-        seen = level.unionByName(before).groupBy("id").agg(*(F.bit_or(w).alias(f"seen_{w}") for w in bits))
-        fresh = reached.join(seen, "id", "left").select(
-            "id", *(F.col(w).bitwiseAND(F.bitwise_not(F.coalesce(f"seen_{w}", F.lit(0).cast("bigint")))).alias(w) for w in bits))
-        found = reduce(lambda a, b: a + b, (F.bit_count(w) for w in bits))
-        fresh, counts = checkpoint_counted(fresh.withColumn("found", found).where("found > 0"))
+        reached = neighbours(graph, level, "bits").groupBy(F.col("v").alias("id")).agg(all_bits.alias("bits"))
+        seen = level.unionByName(before).groupBy("id").agg(all_bits.alias("seen"))
+        fresh = reached.join(seen, "id", "left").select("id", F.expr("if(seen is null, bits, zip_with(bits, seen, (b, s) -> b & ~s))").alias("bits"))
+        found = fresh.withColumn("found", F.expr("aggregate(bits, 0L, (n, b) -> n + bit_count(b))")).where("found > 0")
+        found, counts = checkpoint_counted(found)
         n = counts["rows"]
         if n:
-            hops.append(fresh.select("id", F.col("found").cast("bigint").alias("found"), (F.col("found") * F.lit(len(hops) + 1).cast("bigint")).alias("hops")))
-        before, level = level, fresh.drop("found")
+            hops.append(found.select("id", "found", (F.col("found") * (len(hops) + 1)).alias("hops")))
+        before, level = level, found.drop("found")
     named = members.join(graph.authors.select("id", "name"), "id", "left").withColumn("connected", (F.col("size") - 1).cast("bigint"))
     if not hops:
         return named.select("id", "name", "connected", F.lit(None).cast("double").alias("mean_distance"))
