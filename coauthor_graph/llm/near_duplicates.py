@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from coauthor_graph.llm.tables import text_slices
+from coauthor_graph.llm.tables import drawn_rows, text_slices
 from coauthor_graph.operators.components import connected_components
 from coauthor_graph.session import checkpoint_counted, ensure_checkpoint_dir
 
@@ -184,7 +184,7 @@ def near_links(prints: DataFrame, total: int, bits: int = 3, leaf_rows: int = LE
     Leaves that hold or are asked for more than ``task_rows`` fingerprints are
     compared block by block in several tasks.
     """
-    drawn = prints.orderBy(F.xxhash64("fingerprint", F.lit(1))).limit(tree_sample).collect()
+    drawn = drawn_rows(prints.select("fingerprint"), total, tree_sample).collect()
     sample = np.array([r["fingerprint"] for r in drawn], np.int64).view(np.uint64)
     trees = [build_tree(sample, total, half, bits, leaf_rows) for half in HALVES]
     parts = {}

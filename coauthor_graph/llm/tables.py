@@ -21,6 +21,15 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(id_column.cast("string").cast("binary")) % folds
 
 
+def drawn_rows(rows: DataFrame, total: int, most: int, seed: int = 1) -> DataFrame:
+    """A sample of nearly ``most`` of the ``total`` rows, or all if they are no more.
+
+    Each row is drawn by itself where it is read, so only the sample is sent on.
+    Its size varies by far less than the tenth that is left free.
+    """
+    return rows if total <= most else rows.where(F.rand(seed) < 0.9 * most / total)
+
+
 def hex64(c: Column) -> Column:
     """A bigint as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(c), 16, "0"))

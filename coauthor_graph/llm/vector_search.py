@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coauthor_graph.llm.tables import drawn_rows
 from coauthor_graph.session import ensure_checkpoint_dir
 
 #: Rows of a range and of a block, queries that meet a range in one task, and rows that the ranges are laid out by.
@@ -111,8 +112,8 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "ve
             .where("id is not null and v is not null and not exists(v, x -> x is null)"))
     n, asking, width = rows.agg(F.count(F.lit(1)), F.count_if("asks"), F.max(F.size("v"))).first()
     width = max(1, width or 1)
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toPandas()["v"]
-    marks = matrix(drawn, width)[: max(1, math.ceil(n / range_rows))]
+    drawn = matrix(drawn_rows(rows.select("v"), n, SAMPLE_ROWS).toPandas()["v"], width)
+    marks = np.random.default_rng(1).permutation(drawn)[: max(1, math.ceil(n / range_rows))]
     query_parts = max(1, math.ceil(asking / query_rows))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
