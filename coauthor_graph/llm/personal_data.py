@@ -173,8 +173,7 @@ class Finder:
             options = []
             for n in range(1, min(self.words, t) + 1):
                 start, end = run[t - n][0], run[t - 1][1]
-                # No entity is longer than 320 characters.
-                score = self._score(features(text[start:end] if end - start <= 320 else "", n))
+                score = self._score(features(text[start:end], n))
                 k = max(range(n > 1, len(score)), key=score.__getitem__)
                 options.append((best[t - n] + score[k], n, k))
             top = max(options)
