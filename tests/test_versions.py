@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from coauthor_graph import jobs
 from coauthor_graph.operators import lookup, versions
@@ -58,7 +60,9 @@ def test_first_papers_tell_the_rebuilt_id(spark, deliveries):
     assert got == {5: ("Cy", 3, 0, "a/1v2", 3), 6: ("Bo", 1, 1, "a/1v1", 1), 7: ("Nobody", None, None, None, None), 8: ("", 7, 1, None, 6)}
 
 
-def test_search_strings_find_papers_or_say_why_not(spark, monkeypatch):
+@pytest.mark.parametrize("at_once", [5, 64])
+def test_search_strings_find_papers_or_say_why_not(spark, monkeypatch, at_once):
+    monkeypatch.setattr(query_text, "STRINGS_PER_SCAN", at_once)
     papers = spark.createDataFrame([
         (1, "Graph cuts", None, ["Ann Bo"], ["stat.TH"]), (2, "Cuts", "a graph", ["Ann", "Bo"], None)],
         "seq bigint, title string, summary string, authors array<string>, categories array<string>"
@@ -66,9 +70,10 @@ def test_search_strings_find_papers_or_say_why_not(spark, monkeypatch):
     want = {
         "all": [1, 2], "ti:graph": [1], "all:graph": [1, 2], "ti:%22graph+cuts%22": [1], "au:%22ann+bo%22": [1], "cat:stat.TH": [1],
         "ti:cuts+ANDNOT+cat:stat.TH": [2], "ti:none+AND+ti:cuts+OR+all:graph": [1, 2], "ti:none": "no_hits", "cat:stat": "no_hits",
+        "all+ANDNOT+ti:graph": [2], "ti:none+OR+all": [1, 2], "all+ANDNOT+ti:cuts": "no_hits", "all:%22graph+a%22": "no_hits", "au:%22bo+ann%22": "no_hits",
         "ti:graph+cuts": "unsupported", "ti:(graph)": "unsupported", "all+AND": "unsupported", "ti:--": "unsupported", "": "unsupported", "xx:a": "unsupported"}
     pages = spark.createDataFrame([(q,) for q in [*want, "all"]], "search_query string")
-    monkeypatch.setattr(query_text, "STRINGS_PER_SCAN", 5)
+    landed = pages.selectExpr("0L as fetch_id", "search_query", "0L as start", "10 as max_results", "timestamp_ntz'2026-01-01' as fetched_at", "'' as body")
     got = {}
     for r in query_text.search_string_papers(papers, pages).orderBy("seq").collect():
         if r["status"] == "hit":
@@ -77,6 +82,24 @@ def test_search_strings_find_papers_or_say_why_not(spark, monkeypatch):
             assert r["search_query"] not in got and r["seq"] is None
             got[r["search_query"]] = r["status"]
     assert got == want
+    hits = {r["search_query"]: r["hits"] for r in query_text.search_query_text(papers, landed).collect()}
+    assert hits == {q: len(w) if isinstance(w, list) else {"no_hits": 0}.get(w) for q, w in want.items()}
+
+
+def test_search_strings_agree_with_their_predicates(spark, monkeypatch):
+    """Made-up papers, some of them repeated, and strings of up to four random terms."""
+    monkeypatch.setattr(query_text, "STRINGS_PER_SCAN", 0)
+    rng = random.Random(5)
+    text = lambda n: rng.choice([None, "", *[" ".join(rng.choices(["Graph", "cut", "a-b", "É", "of"], k=rng.randint(1, n))) for _ in range(8)]])
+    rows = [(text(4), text(9), rng.choice([None, [], [text(2), text(3)]]), rng.choice([None, ["x.A"], ["x.A", None, "y"]])) for _ in range(60)]
+    rows = [(i, *r) for i, r in enumerate(rows + rows[:20] * 2)]
+    papers = spark.createDataFrame(rows, "seq bigint, title string, summary string, authors array<string>, categories array<string>"
+                                   ).selectExpr("*", "timestamp_ntz'2026-01-01' as published", "'x' as entry_id")
+    terms = ["all", "ti:graph", "ti:%22graph+cut%22", "all:%22a+b+of%22", "all:É", "au:cut", "au:%22of+graph%22", "cat:x.A", "cat:y", "ti:A-B"]
+    strings = {"+".join([rng.choice(terms), *[f"{rng.choice(['AND', 'OR', 'ANDNOT'])}+{rng.choice(terms)}" for _ in range(rng.randint(0, 3))]]) for _ in range(40)}
+    want = papers.select(F.explode(F.array_compact(F.array(*[F.when(query_text.search_predicate(q), F.lit(q)) for q in strings]))).alias("q"), "seq")
+    got = query_text.search_string_papers(papers, spark.createDataFrame([(q,) for q in strings], "search_query string"))
+    assert sorted(map(tuple, got.where("status = 'hit'").select("search_query", "seq").collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_unknown_names_match_other_spellings(spark):
