@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from coauthor_graph.llm.tables import drawn_rows, text_slices
+from coauthor_graph.llm.tables import drawn_rows, text_slices, unused_name
 from coauthor_graph.operators.components import connected_components
 from coauthor_graph.session import checkpoint_counted, ensure_checkpoint_dir
 
@@ -250,13 +250,14 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """The rows of ``docs``, all columns, less all but one of each near-duplicate group.
 
     The row with the smallest id stays (of several, the one with the smallest
-    text hash; of identical rows, one).
+    text hash; of identical rows, one). All columns stay, whatever their names.
     """
     groups = near_duplicate_groups(docs, doc_id, text, **options)
     # A null id sorts last, so that it stays only where its group has no other.
     pick = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    own = unused_name(docs, "kept")
     kept = (groups.groupBy(F.coalesce("component_id", "fingerprint").alias("g"), F.col("component_id").isNull().alias("n"))
-            .agg(F.min(pick).alias("_kept")).select("_kept"))
+            .agg(F.min(pick).alias(own)).select(own))
     # One key without nulls serves the join and the removal of repeats, so that the texts are shuffled once.
     key = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"))
-    return docs.withColumn("_kept", key).join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
+    return docs.withColumn(own, key).join(kept, own, "left_semi").dropDuplicates([own]).drop(own)

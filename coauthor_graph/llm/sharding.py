@@ -59,7 +59,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Every order of all rows is equally likely, and shard sizes differ by one at
     most. Values play no part, so nulls and repeated rows are dealt like any
-    other; columns named ``shard`` or ``slot`` are replaced. The rows are
+    other; columns named ``shard`` or ``slot`` are replaced, all others stay. The rows are
     checkpointed with their random order, so that a task that runs again deals
     the same; pass narrow rows and join wide columns later.
     """
@@ -67,7 +67,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     # Spark adds a partition's number to the seed. With seeds that lie close together, the second order of one partition
     # would repeat the first order of another.
     first, second = (int(s) >> 1 for s in np.random.SeedSequence(seed).generate_state(2, np.uint64))
-    local = (rows.drop("shard", "slot").withColumn("_first", F.rand(first)).sortWithinPartitions("_first").drop("_first")
+    # The caller's columns travel in one struct, so that none can clash with those added on the way.
+    given = F.struct(*(F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")))
+    local = (rows.select(given.alias("row")).withColumn("_first", F.rand(first)).sortWithinPartitions("_first").drop("_first")
              .withColumn("_at", F.monotonically_increasing_id()).withColumn("_second", F.rand(second)).checkpoint())
     local = local.withColumn("_part", F.shiftright("_at", 33))
     sizes = sorted((r["_part"], r["count"]) for r in local.groupBy("_part").count().collect())
@@ -88,4 +90,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     inside = F.row_number().over(Window.partitionBy("shard", "_slice").orderBy("_second", "_at"))
     return (dealt.withColumn("_inside", inside).join(before, ["shard", "_slice"])
             .withColumn("slot", F.col("_before") + F.col("_inside") - 1)
-            .select(*(c for c in rows.columns if c not in ("shard", "slot")), "shard", "slot"))
+            .select("row.*", "shard", "slot"))

@@ -56,3 +56,11 @@ def text_slices(batches: Iterator[pa.Array], size: int = 1 << 20) -> Iterator[li
             stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size)) + 1
             yield texts.slice(start, stop - start).to_pylist()
             start = min(stop, len(texts))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, behind as many underscores as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

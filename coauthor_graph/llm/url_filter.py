@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coauthor_graph.llm.tables import unused_name
 from coauthor_graph.session import ensure_checkpoint_dir
 
 #: (host, path prefix, verdict); a host stands for its subdomains too.
@@ -96,18 +97,18 @@ def judge(pages: DataFrame, url: str = "url", rules: tuple = RULES) -> DataFrame
     ``verdict`` is that of the longest fitting rule, else ``block`` or
     ``allow`` by the template. Null urls, and texts without ``://``, have an
     empty host and path and are judged like any other. Columns with the names
-    above are replaced.
+    above are replaced, all others stay.
     """
-    added = ("host", "path", "rule", "verdict", "template", "blocked_share")
     host, path = host_and_path(F.col(url))
-    read = pages.select(*(c for c in pages.columns if c not in added), host.alias("host"), path.alias("path"))
+    read = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict", "template", "blocked_share")
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
     # A segment with a digit is a number, date or key: a wildcard from the start, but for its ending.
     # Matches begin where a segment or its ending does, so that each character is looked at once.
     shape = F.regexp_replace(F.rtrim(F.col("path"), F.lit("/")), "(?<![^/.])[^/.0-9]*+[0-9][^/.]*+", "*")
     top = F.substring_index(shape, "/", DEPTH)
     shape = F.when(top == shape, shape).otherwise(F.concat(top, F.lit("/*")))
-    read = read.withColumns({"rule": rule, "verdict": verdict, "_shape": shape})
-    learnt = learn_templates(read.select("host", F.col("_shape").alias("shape"), "verdict")).withColumnRenamed("shape", "_shape")
+    key = unused_name(read, "shape")
+    read = read.withColumns({"rule": rule, "verdict": verdict, key: shape})
+    learnt = learn_templates(read.select("host", F.col(key).alias("shape"), "verdict")).withColumnRenamed("shape", key)
     by_template = F.when(F.col("blocked_share") >= BLOCK_FROM, "block").otherwise("allow")
-    return read.join(learnt, ["host", "_shape"]).withColumn("verdict", F.coalesce("verdict", by_template)).drop("_shape")
+    return read.join(learnt, ["host", key]).withColumn("verdict", F.coalesce("verdict", by_template)).drop(key)
