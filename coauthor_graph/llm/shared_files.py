@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -28,14 +29,21 @@ class ArrayFolder:
 
     def save(self, name: str, array: np.ndarray) -> None:
         """Write an array in one piece, so that readers and repeated tasks never see half of it."""
+        array = np.ascontiguousarray(array)
         fs, folder = self.place
         fs.create_dir(folder, recursive=True)
         part = f"{folder}/.{name}-{uuid.uuid4().hex}"
         with fs.open_output_stream(part) as out:
             np.lib.format.write_array_header_1_0(out, np.lib.format.header_data_from_array_1_0(array))
-            out.write(np.ascontiguousarray(array).data.cast("B") if array.size else b"")
+            out.write(array.data.cast("B") if array.size else b"")
         fs.move(part, f"{folder}/{name}.npy")
 
+    def read(self, name: str) -> np.ndarray:
+        """Read an array into memory, for one use."""
+        fs, folder = self.place
+        with fs.open_input_stream(f"{folder}/{name}.npy") as source:
+            return np.load(io.BytesIO(source.read()))
+
     @lru_cache(None)
     def load(self, name: str) -> np.ndarray:
         """Map an array. From a store that isn't mounted, it is first copied to an unnamed local file."""

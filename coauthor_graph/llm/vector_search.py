@@ -6,6 +6,9 @@ them a bound on the score that any of its rows can reach for a query. A query
 visits the blocks by falling bound and stops where the bound is below its
 k-th best score so far. Whole ranges are left out in the same way. A range with
 too many rows for one task, such as copies of one vector, is split.
+
+Ranges and queries are saved once in the shared folder. A task takes a part of the
+queries and a slice of the ranges and reads only those ranges that can matter.
 """
 
 from __future__ import annotations
@@ -16,14 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coauthor_graph.llm.shared_files import ArrayFolder
 from coauthor_graph.llm.tables import drawn_rows
-from coauthor_graph.session import ensure_checkpoint_dir
+from coauthor_graph.session import ensure_checkpoint_dir, scratch_path
 
-#: Rows of a range and of a block, queries that meet a range in one task, and rows that the ranges are laid out by.
-RANGE_ROWS, BLOCK_ROWS, QUERY_ROWS, SAMPLE_ROWS = 8_000, 128, 8_000, 4_096
+#: Rows of a range and of a block, and rows that the ranges are laid out by.
+RANGE_ROWS, BLOCK_ROWS, SAMPLE_ROWS = 8_000, 128, 4_096
+#: Queries and ranges that a task takes at a time, on average, and the most tasks to make.
+QUERY_ROWS, SLICE_RANGES, MOST_TASKS = 4_000, 64, 10_000
 
 
 def matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -34,6 +40,11 @@ def matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _narrow(a: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest type that holds them."""
+    return a.astype(np.result_type(np.min_scalar_type(a.min(initial=0)), np.min_scalar_type(a.max(initial=0)), np.int8))
+
+
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """An exact product of integer matrices, in floating point where that is exact too."""
     most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
@@ -45,6 +56,16 @@ def bounds(queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray
     return _dot(np.maximum(queries, 0), high.T) + _dot(np.minimum(queries, 0), low.T)
 
 
+def best_of(q: np.ndarray, i: np.ndarray, s: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of each query's hits; the last of them raises the query's ``floor``."""
+    keep = np.lexsort((i, -s, q))
+    q, i, s = q[keep], i[keep], s[keep]
+    place = np.arange(len(q)) - np.searchsorted(q, np.arange(len(floor)))[q]
+    full = q[place == k - 1]
+    floor[full] = np.maximum(floor[full], s[place == k - 1])
+    return q[place < k], i[place < k], s[place < k]
+
+
 def best_rows(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, rows: np.ndarray, ids: np.ndarray,
               k: int, block_rows: int = BLOCK_ROWS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query position, id and score of each query's ``k`` best rows that score at least its ``floor``."""
@@ -70,14 +91,7 @@ def best_rows(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray, row
             score = _dot(queries[asking], rows[at].T)
             a, r = np.nonzero((score >= floor[asking][:, None]) & (query_ids[asking][:, None] != ids[at][None, :]))
             new.append((asking[a], ids[at][r], score[a, r]))
-        q, i, s = (np.concatenate([old, *(n[c] for n in new)]) for c, old in enumerate((q, i, s)))
-        keep = np.lexsort((i, -s, q))
-        q, i, s = q[keep], i[keep], s[keep]
-        first = np.searchsorted(q, np.arange(len(queries)))
-        place = np.arange(len(q)) - first[q]
-        full = q[place == k - 1]
-        floor[full] = np.maximum(floor[full], s[place == k - 1])
-        q, i, s = q[place < k], i[place < k], s[place < k]
+        q, i, s = best_of(*(np.concatenate([old, *(n[c] for n in new)]) for c, old in enumerate((q, i, s))), floor, k)
     return q, i, s
 
 
@@ -97,7 +111,7 @@ def split_ranges(placed: DataFrame, range_rows: int) -> DataFrame:
             .select("id", "v", "asks", (F.shiftleft("range", 32) + piece).alias("range")))
 
 
-def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "vec_id", vector: str = "vector",
+def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vec_id: str = "vec_id", vector: str = "vector",
           range_rows: int = RANGE_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row with ``is_query``, the ``k`` other rows of largest inner product.
 
@@ -114,7 +128,6 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "ve
     width = max(1, width or 1)
     drawn = matrix(drawn_rows(rows.select("v"), n, SAMPLE_ROWS).toPandas()["v"], width)
     marks = np.random.default_rng(1).permutation(drawn)[: max(1, math.ceil(n / range_rows))]
-    query_parts = max(1, math.ceil(asking / query_rows))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), np.zeros(len(marks), np.int64)
@@ -125,41 +138,66 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 10, vec_id: str = "ve
                 seen += np.bincount(own, minlength=len(seen))
 
     placed = split_ranges(rows.mapInPandas(place, "id bigint, v array<bigint>, asks boolean, range bigint, task int, nth bigint").checkpoint(), range_rows)
-    queries = placed.where("asks").dropDuplicates(["id"]).select("id", "v", "range", F.pmod(F.xxhash64("id"), F.lit(query_parts)).alias("part"))
-    # New names, as both sides of the later cogroup come from one table.
-    stored = placed.select(F.col("id").alias("row_id"), F.col("v").alias("row"), F.col("range").alias("row_range"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(query_parts - 1).cast("bigint"))).alias("row_part"))
-
-    def meet(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        q, i, s = (np.empty(0, np.int64),) * 3
-        ids = asked["id"].to_numpy(np.int64)
-        if len(asked) and len(held):
-            q, i, s = best_rows(matrix(asked["v"], width), ids, asked["floor"].to_numpy(np.int64), matrix(held["row"], width), held["row_id"].to_numpy(np.int64), k)
-        return pd.DataFrame({"query_id": ids[q], "vec_id": i, "score": s})
-
-    def search(asked: DataFrame) -> DataFrame:
-        return asked.groupBy("range", "part").cogroup(stored.groupBy("row_range", "row_part")).applyInPandas(meet, "query_id bigint, vec_id bigint, score bigint")
-
-    # First each query meets its own range; the k-th best score there is a floor for all others.
-    lowest = -(1 << 62)
-    own = search(queries.withColumn("floor", F.lit(lowest)))
-    floors = own.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(lowest).alias("floor")).checkpoint()
-    # One row for each range: the extremes of its components.
-    extremes = (placed.select("range", F.posexplode("v").alias("i", "x")).groupBy("range", "i").agg(F.min("x").alias("low"), F.max("x").alias("high"))
-                .toPandas())
-    ranges = np.sort(extremes["range"].unique())
-    # A component that some rows lack is 0 there.
-    low, high = (np.zeros((len(ranges), width), np.int64) for _ in range(2))
-    at = np.searchsorted(ranges, extremes["range"].to_numpy()), extremes["i"].to_numpy()
-    low[at], high[at] = extremes["low"].to_numpy(), extremes["high"].to_numpy()
-    low, high = np.minimum(low, 0), np.maximum(high, 0)
-
-    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                q, r = np.nonzero(bounds(matrix(b["v"], width), low, high) >= b["floor"].to_numpy()[:, None])
-                yield b.iloc[q].assign(range=ranges[r])
-
-    asked = (queries.join(floors.withColumnRenamed("query_id", "id"), "id", "left").withColumn("floor", F.coalesce("floor", F.lit(lowest)))
-             .select("id", "v", "range", "part", "floor").mapInPandas(reach, "id bigint, v array<bigint>, range bigint, part bigint, floor bigint"))
+    folder = ArrayFolder(scratch_path(vectors.sparkSession, "vector-search"))
+    lowest, none = -(1 << 62), np.empty(0, np.int64)
+
+    def save_range(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        """Save a range's rows. Its own queries meet them at once: their k-th best score is a floor for all other ranges."""
+        own, ids, asks = matrix(held["v"], width), held["id"].to_numpy(np.int64), held["asks"].to_numpy(bool)
+        folder.save(f"rows-{key[0]}", _narrow(own))
+        folder.save(f"ids-{key[0]}", ids)
+        floor = np.full(asks.sum(), lowest)
+        for at in range(0, len(floor), BLOCK_ROWS):
+            some = slice(at, at + BLOCK_ROWS)
+            q, _, score = best_rows(own[asks][some], ids[asks][some], floor[some], own, ids, k)
+            full = np.bincount(q, minlength=len(floor[some])) >= k
+            worst = np.full(len(full), 1 << 62)
+            np.minimum.at(worst, q, score)
+            floor[some][full] = worst[full]
+        # One row for the range, with the extremes of its components, and one for each of its queries.
+        blank, one = [None] * len(floor), [None]
+        columns = {"range": [key[0], *blank], "low": [own.min(axis=0), *blank], "high": [own.max(axis=0), *blank],
+                   "id": one + ids[asks].tolist(), "v": one + list(own[asks]), "floor": one + floor.tolist()}
+        return pd.DataFrame({name: pd.Series(values, dtype=object if name in ("low", "high", "v") else "Int64") for name, values in columns.items()})
+
+    saved = placed.groupBy("range").applyInPandas(
+        save_range, "range bigint, low array<bigint>, high array<bigint>, id bigint, v array<bigint>, floor bigint").checkpoint()
+
+    def save_slice(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        for name in ("range", "low", "high"):
+            folder.save(f"slice-{name}-{key[0]}", np.array(held[name].tolist(), np.int64))
+        return pd.DataFrame({"slice": [key[0]]})
+
+    def save_queries(key: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        folder.save(f"queries-{key[0]}", _narrow(matrix(held["v"], width)))
+        folder.save(f"asked-{key[0]}", held[["id", "floor"]].to_numpy(np.int64))
+        return pd.DataFrame({"part": [key[0]]})
+
+    def parted(column: str, total: int, most: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(max(1, math.ceil(total / most))))
+
+    ranges = saved.where("range is not null")
+    slices = [r[0] for r in ranges.groupBy(parted("range", ranges.count(), SLICE_RANGES)).applyInPandas(save_slice, "slice bigint").collect()]
+    parts = (saved.where("id is not null").dropDuplicates(["id"]).groupBy(parted("id", asking, query_rows))
+             .applyInPandas(save_queries, "part bigint").checkpoint())
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each part of the queries and slice of the ranges: visit the ranges by falling bound."""
+        for part, slice_ in (pair for b in batches for pair in zip(b["part"], b["slice"])):
+            queries, (ids, floor) = folder.read(f"queries-{part}").astype(np.int64), folder.read(f"asked-{part}").T.copy()
+            names, low, high = (folder.read(f"slice-{name}-{slice_}") for name in ("range", "low", "high"))
+            bound = bounds(queries, low, high)
+            found = none, none, none
+            for r in np.argsort(-bound.max(axis=0), kind="stable"):
+                going = np.flatnonzero(bound[:, r] >= floor)
+                if len(going):
+                    q, i, score = best_rows(queries[going], ids[going], floor[going], folder.read(f"rows-{names[r]}").astype(np.int64), folder.read(f"ids-{names[r]}"), k)
+                    found = best_of(*(np.concatenate(both) for both in zip(found, (going[q], i, score))), floor, k)
+            yield pd.DataFrame({"query_id": ids[found[0]], "vec_id": found[1], "score": found[2]})
+
+    # The pairs are only numbers; what they stand for is read from the shared folder, so no vector is copied for them.
+    pairs = parts.select("part", F.explode(F.lit(slices).cast("array<bigint>")).alias("slice"))
+    tasks = min(MOST_TASKS, max(1, parts.count() * len(slices)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return search(asked).withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (pairs.repartition(tasks).mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+            .withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
