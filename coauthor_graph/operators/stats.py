@@ -8,7 +8,10 @@ which merge map side and never shuffle the rows they count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coauthor_graph.functions.text import name_key
@@ -161,11 +164,23 @@ def author_dictionary_normalized(papers: DataFrame) -> DataFrame:
     return number_rows(per_key, ["first_seq", "first_pos"], "id").select("id", "name_key", "name", "variants")
 
 
-def _name_pairs(rows: DataFrame, *keep: str) -> DataFrame:
-    """Unordered pairs ``a < b`` of different names that share a byline, with the columns of ``keep``."""
-    first = rows.select(*keep, "names", F.posexplode("names").alias("i", "one"))
-    pairs = first.select(*keep, "one", F.explode(F.slice(F.col("names"), F.col("i") + 2, F.size("names"))).alias("two"))
-    return pairs.select(*keep, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+def separate_hash(values: DataFrame, hashed: Callable[..., Column] = F.xxhash64) -> Callable[[Column], Column]:
+    """A 64-bit hash that no two different values of the only column of ``values`` share.
+
+    Seeds are tried until one keeps all values apart; the first nearly always does.
+    """
+    column, distinct = values.columns[0], values.distinct()
+    for seed in itertools.count():
+        shared = distinct.groupBy(hashed(F.lit(seed), F.col(column)).alias("hash")).count().where("count > 1")
+        if shared.isEmpty():
+            return lambda value: hashed(F.lit(seed), value)
+
+
+def _pairs(rows: DataFrame, *keep: str) -> DataFrame:
+    """Unordered pairs ``a < b`` of different ``ids`` of a row, with the columns of ``keep``, partitioned by pair."""
+    first = rows.select(*keep, "ids", F.posexplode("ids").alias("i", "one"))
+    pairs = first.select(*keep, "one", F.explode(F.slice(F.col("ids"), F.col("i") + 2, F.size("ids"))).alias("two"))
+    return pairs.select(*keep, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).repartition("a", "b")
 
 
 def category_gain(papers: DataFrame, main: tuple[str, ...] = SIX_CATEGORIES) -> DataFrame:
@@ -175,19 +190,24 @@ def category_gain(papers: DataFrame, main: tuple[str, ...] = SIX_CATEGORIES) ->
     names and pairs of co-authors in their bylines that no paper of the main
     dataset has. Each category is judged alone; one that is only found together
     with the main categories gets zeros.
+
+    Pairs are by far the most rows. Each one is shuffled once, as two hashes that
+    stand for the names, and its categories are told apart only after that.
     """
     rows = papers.where("categories is not null").select(
         F.array_distinct(F.array_compact("categories")).alias("category"), F.array_distinct(F.array_compact("authors")).alias("names"),
         F.coalesce(F.arrays_overlap("categories", F.array(*map(F.lit, main))), F.lit(False)).alias("is_main"))
+    name_id = separate_hash(rows.select(F.explode("names").alias("name")))
     old, new = rows.where("is_main"), rows.where("not is_main")
     held = rows.select(F.explode("category").alias("category"), (~F.col("is_main")).cast("bigint").alias("papers"))
     # Repeats go before the comparison with the main dataset, so that a prolific author has one row for each category.
     names = new.select("category", F.explode("names").alias("name")).select(F.explode("category").alias("category"), "name").distinct()
-    pairs = _name_pairs(new, "category").select(F.explode("category").alias("category"), "a", "b").distinct()
+    old_pairs, new_pairs = (_pairs(some.withColumn("ids", F.transform("names", name_id)), *keep) for some, keep in ((old, ()), (new, ("category",))))
+    pairs = new_pairs.join(old_pairs, ["a", "b"], "left_anti").select(F.explode("category").alias("category"), "a", "b").distinct()
     gains = [
         held.where(~F.col("category").isin(*main)).groupBy("category").agg(F.sum("papers").alias("papers")),
         names.join(old.select(F.explode("names").alias("name")).distinct(), "name", "left_anti").groupBy("category").agg(F.count(F.lit(1)).alias("authors")),
-        pairs.join(_name_pairs(old).distinct(), ["a", "b"], "left_anti").groupBy("category").agg(F.count(F.lit(1)).alias("pairs")),
+        pairs.groupBy("category").agg(F.count(F.lit(1)).alias("pairs")),
     ]
     found = gains[0].join(gains[1], "category", "left").join(gains[2], "category", "left")
     return found.select("category", "papers", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("authors", "pairs")))

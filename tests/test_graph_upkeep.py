@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from coauthor_graph import jobs
 from coauthor_graph.operators import people, stats, validate, versions
@@ -51,6 +52,21 @@ def test_category_gain(spark):
     assert {tuple(r) for r in stats.category_gain(papers).collect()} == {("x", 1, 1, 2), ("y", 2, 1, 2), ("z", 1, 0, 0), ("only.main", 0, 0, 0)}
 
 
+def test_category_gain_shuffles_each_pair_once(spark):
+    rows = [(["Ann", "Bo", "Cy"], ["stat.ML"]), (["Ann", "Bo", "Di"], ["x", "y"])]
+    gain = stats.category_gain(spark.createDataFrame(rows, "authors array<string>, categories array<string>"))
+    plan = gain._jdf.queryExecution().executedPlan().toString()
+    by_pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "a#" in line and "b#" in line]
+    assert len(by_pair) == 2  # pairs inside and outside the main dataset
+
+
+def test_separate_hash_passes_over_seeds_that_mix_values(spark):
+    names = spark.createDataFrame([("Ann",), ("Bo",), ("Bo",), (None,)], "name string")
+    # The first seed gives all values one hash.
+    hashed = stats.separate_hash(names, lambda seed, value: F.when(seed == 0, 0).otherwise(F.xxhash64(seed, value)))
+    assert names.select(hashed("name")).distinct().count() == 3
+
+
 def test_refreshed_distances_match_plain_searches(spark, sf0001):
     saved = tables.saved_authors(spark, sf0001), tables.saved_collabs(spark, sf0001)
     deliveries, requests = tables.deliveries(spark, sf0001), tables.distance_requests(spark, sf0001)
