@@ -245,3 +245,15 @@ def test_a_batch_searches_half_the_way(spark, monkeypatch):
     assert traverse.pair_answers(graph, pair).first()["distance"] == 5 - 1
     # All within four hops of the first end would be 175 vertices.
     assert sum(rows) < 40
+
+
+@pytest.mark.parametrize("ways", [(), (traverse.PATH,)])
+def test_ways_to_one_vertex_are_merged_before_the_seen_ones_are_dropped(spark, ways):
+    authors = spark.createDataFrame([(i, str(i)) for i in range(4)], "id bigint, name string")
+    edges = spark.createDataFrame([(0, 1, "p", "t"), (0, 2, "p", "t"), (1, 3, "p", "t"), (2, 3, "p", "t")], "src bigint, dest bigint, paper_id string, title string")
+    graph = traverse.prepare_graph(authors, edges)
+    start = traverse._first_level(graph, spark.createDataFrame([(0, 2)], "source bigint, limit int"), ways)
+    level = traverse._next_level(graph, start, [start], ways)
+    plan = level._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftAnti") < plan.index("Aggregate [source")
+    assert {r.id for r in level.collect()} == {1, 2}
