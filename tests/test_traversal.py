@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -257,3 +258,33 @@ def test_ways_to_one_vertex_are_merged_before_the_seen_ones_are_dropped(spark, w
     plan = level._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftAnti") < plan.index("Aggregate [source")
     assert {r.id for r in level.collect()} == {1, 2}
+
+
+@pytest.mark.parametrize("depth_max", [0, 1, 3, 50, None])
+def test_trees_of_many_sources_stay_in_their_blocks(spark, monkeypatch, depth_max):
+    # Two busy authors, some links among the others, and a group apart.
+    draw = random.Random(5)
+    pairs = [(0, v) for v in range(2, 30)] + [(v, 1) for v in range(20, 50)] + [(60, 61), (61, 62), (62, 62)]
+    pairs += [(draw.randrange(2, 60), draw.randrange(2, 60)) for _ in range(40)]
+    authors = spark.createDataFrame([(i, str(i)) for i in range(65)], "id bigint, name string")
+    edges = spark.createDataFrame([(a, b, "p", "t") for a, b in pairs], "src bigint, dest bigint, paper_id string, title string")
+    graph = traverse.prepare_graph(authors, edges, rows_per_salt=10)
+    plans, save = [], traverse.checkpoint_counted
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution())
+        return save(df)
+
+    monkeypatch.setattr(traverse, "checkpoint_counted", watched)
+    sources = [*range(0, 65, 3), 61, 1, 1, 999]
+    tree = traverse.bfs_tree(graph, sources, depth_max)
+    plans.append(tree._jdf.queryExecution())
+    adj, want = brute.adjacency(pairs), {}
+    for s in set(sources) - {999}:
+        for v, path in brute.bfs_paths(adj, s, depth_max).items():
+            want[s, v] = (len(path) - 1, path[-2] if len(path) > 1 else None, path)
+    rows = tree.collect()
+    assert {(r.source, r.id): (r.depth, r.parent, r.path) for r in rows} == want
+    assert len(rows) == len(want)
+    # No row of a later level is shuffled by its source and vertex.
+    assert not [p for p in plans if re.search(r"Exchange hashpartitioning\([^)]*source#\d+L, id#", p.executedPlan().toString())]
